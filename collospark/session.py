@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
@@ -36,21 +38,33 @@ def build_session(master: str | None = None, app_name: str = "collospark",
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     return value or None
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder when one is configured.
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder; iterative jobs need one to cut their lineage.
 
-    A reliable checkpoint survives the loss of the executors that computed it.
-    Without a configured folder the plan stays lazy and Spark recomputes lost
-    partitions from their lineage instead.
+    A session in local mode without one gets a fresh folder of its own, since
+    there the machine's disk is all the cluster has.  On a cluster the folder
+    must be configured (``spark.checkpoint.dir``), so it is shared and outlives
+    any executor.
     """
-    spark = df.sparkSession
     folder = checkpoint_dir(spark)
     if not folder:
-        return df
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder for iterative jobs")
+        folder = tempfile.mkdtemp(prefix="collospark-checkpoints-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` as a reliable checkpoint, which survives lost executors.
+
+    Iterative jobs call this every few rounds so their plans stay short.
+    """
+    require_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
