@@ -26,10 +26,30 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry the per-row work (parsing, tokenizing).
+WORK_TABLES = {"ngram_lines", "bigram_counts", "book_pages", "stage_lines"}
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it yields fewer input splits than cores.
+
+    A file written as one row group is read by a single task, which would
+    then do all per-row work alone.  Row filters that Catalyst pushes below
+    the repartition still run in the scan task; projections, joins and
+    partial aggregates after it run on every core.  Large inputs have many
+    splits and are returned unchanged, so no extra shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` under folder ``base`` with its declared schema."""
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base, name))
+    df = reader.parquet(table_path(base, name))
+    return spread_scan(df) if name in WORK_TABLES else df

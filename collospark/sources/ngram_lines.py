@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from collospark.functions.text import ASCII_DIGITS, decade_of
+from collospark.functions.text import decade_of
 
 LINE_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType(), True),
@@ -47,34 +47,69 @@ def read_ngram_sequencefile(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rdd, LINE_SCHEMA)
 
 
-def _digits_long(c: Column) -> Column:
-    """The value as bigint when it is all ASCII digits and fits 64 bits, else null."""
-    return F.when(c.rlike(ASCII_DIGITS), c.try_cast("bigint"))
+# A well-formed record as one anchored pattern over the raw line.  Field 1 is
+# two tokens split by one space (the first may be empty, trailing spaces are
+# dropped); fields 2 and 3 are digits; the rest holds further fields.
+# Trailing tabs (empty trailing fields) are absorbed at the end.
+WELL_FORMED = r"\A([^ \t]*) ([^ \t]+) *\t([0-9]+)\t([0-9]+)(?:\t([\s\S]*?))?\t*\z"
+# Tests for the first failing rule, on the raw line.
+_THREE_FIELDS = r"\A[^\t]*\t[^\t]*\t[\s\S]*[^\t]"
+_TWO_WORDS = r"\A[^ \t]* [^ \t]+ *\t"
+_YEAR = r"\A[^\t]*\t([0-9]+)\t"
+_COUNT = r"\A[^\t]*\t[^\t]*\t([0-9]+)(?:\t|\z)"
+
+
+def _digits(c: Column, as_type: str) -> Column:
+    """The field as ``as_type`` when it is all ASCII digits and fits, else null."""
+    return F.when(c.rlike(r"\A[0-9]+\z"), c.try_cast(as_type))
+
+
+def _field(i: int) -> Column:
+    """Field ``i`` (1-based) of a line with at least ``i`` fields, by plain substring search."""
+    return F.substring_index(F.substring_index("value", "\t", i), "\t", -1)
+
+
+def _typed_columns() -> dict:
+    """Typed fields of a well-formed line.
+
+    Words, year and count come from substring searches, which stay cheap when
+    later word filters are pushed down and evaluated next to the scan; the
+    optional fields 4 and 5 come from one split on tabs.
+    """
+    first = _field(1)
+    fields = F.split("value", "\t", -1)
+    return {
+        "w1": F.substring_index(first, " ", 1),
+        "w2": F.substring_index(F.substring_index(first, " ", 2), " ", -1),
+        "year": _field(2).try_cast("int"),
+        "match_count": _field(3).try_cast("bigint"),
+        "page_count": _digits(F.get(fields, 3), "bigint"),
+        "volume_count": _digits(F.get(fields, 4), "bigint"),
+    }
+
+
+def rejection_reason() -> Column:
+    """The first rule a raw line breaks, or null for a well-formed line."""
+    v = F.col("value")
+    return (F.when(~v.rlike(_THREE_FIELDS), F.lit(TOO_FEW_FIELDS))
+             .when(~v.rlike(_TWO_WORDS), F.lit(NOT_TWO_WORDS))
+             .when(F.regexp_extract(v, _YEAR, 1).try_cast("int").isNull(), F.lit(BAD_YEAR))
+             .when(F.regexp_extract(v, _COUNT, 1).try_cast("bigint").isNull(), F.lit(BAD_COUNT)))
 
 
 def parse_ngram_lines(lines: DataFrame) -> DataFrame:
-    """Add the parsed fields and ``reason`` (null for well-formed lines) to raw records."""
-    fields = F.split(F.regexp_replace("value", r"\t+\z", ""), "\t", -1)
-    tokens = F.split(F.regexp_replace(F.get(fields, 0), r" +\z", ""), " ", -1)
-    parsed = lines.select(
-        "record_id", "value",
-        fields.alias("_fields"), tokens.alias("_tokens"))
-    reason = (F.when(F.size("_fields") < 3, F.lit(TOO_FEW_FIELDS))
-               .when(F.size("_tokens") != 2, F.lit(NOT_TWO_WORDS))
-               .when(F.col("year").isNull(), F.lit(BAD_YEAR))
-               .when(F.col("match_count").isNull(), F.lit(BAD_COUNT)))
-    return (parsed
-            .withColumns({
-                "w1": F.get("_tokens", 0),
-                "w2": F.get("_tokens", 1),
-                "year": F.when(F.get("_fields", 1).rlike(ASCII_DIGITS),
-                               F.get("_fields", 1).try_cast("int")),
-                "match_count": _digits_long(F.get("_fields", 2)),
-                "page_count": _digits_long(F.get("_fields", 3)),
-                "volume_count": _digits_long(F.get("_fields", 4)),
-            })
-            .withColumn("reason", reason)
-            .drop("_fields", "_tokens"))
+    """Add ``reason`` (null for well-formed lines) and the typed fields to raw records.
+
+    The typed fields are meaningful only where ``reason`` is null.
+    """
+    return lines.withColumn("reason", rejection_reason()).withColumns(_typed_columns())
+
+
+def well_formed() -> Column:
+    """True for lines that parse: the pattern matches and year and count fit their types."""
+    return (F.col("value").rlike(WELL_FORMED)
+            & _field(2).try_cast("int").isNotNull()
+            & _field(3).try_cast("bigint").isNotNull())
 
 
 def ingest_ngram_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -83,16 +118,13 @@ def ingest_ngram_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     With ``strict`` the job fails on the first line whose year or count is bad
     instead of setting it aside.
     """
-    parsed = parse_ngram_lines(lines)
     if strict:
-        failure = F.raise_error(F.concat(F.lit("malformed 2-gram record: "), F.col("reason"),
+        reason = rejection_reason()
+        failure = F.raise_error(F.concat(F.lit("malformed 2-gram record: "), reason,
                                          F.lit(": "), F.col("value")))
-        parsed = parsed.where(F.when(F.col("reason").isin(BAD_YEAR, BAD_COUNT),
-                                     failure.cast("boolean"))
-                              .otherwise(F.col("reason").isNull()))
-    else:
-        parsed = parsed.where(F.col("reason").isNull())
-    return parsed.select(*TYPED_COLUMNS)
+        lines = lines.where(F.when(reason.isin(BAD_YEAR, BAD_COUNT), failure.cast("boolean"))
+                            .otherwise(F.lit(True)))
+    return lines.where(well_formed()).withColumns(_typed_columns()).select(*TYPED_COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
