@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HEAVY_COUNTERS = 4000
+# Summaries are merged in two levels: first within buckets of tasks, then per
+# decade, so no merge sees more than MERGE_FANIN * counters rows.
+MERGE_FANIN = 64
 
 
 def approx_distinct_pairs(rows: DataFrame, group=("decade",), rsd: float = 0.01) -> DataFrame:
@@ -66,4 +69,7 @@ def heavy_pairs(rows: DataFrame, counters: int = HEAVY_COUNTERS) -> DataFrame:
         return _reduce(part, k)
 
     local = rows.select("decade", "w1", "w2", F.col("occurrences").cast("long")).mapInPandas(fold, schema)
-    return local.groupBy("decade").applyInPandas(merge, schema)
+    bucketed = local.withColumn("_bucket", F.pmod(F.spark_partition_id(), F.lit(MERGE_FANIN)))
+    partial = bucketed.groupBy("decade", "_bucket").applyInPandas(
+        lambda part: merge(part.drop(columns=["_bucket"])), schema)
+    return partial.groupBy("decade").applyInPandas(merge, schema)
