@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from collospark.functions.text import century_of
 from collospark.operators import counts, filters, ranking, scoring
 from collospark.operators.counts import DECADE
+from collospark.sources.ngram_lines import ingest_ngram_lines as ingest
+from collospark.sources.stages import write_ranked_lines
 from collospark.plans.ingest import (
     ENG_STOPWORDS_CTE,
     PARSED_LINES_CTE,
@@ -58,7 +60,6 @@ def extract_collocations_from_lines(lines: DataFrame, stopwords: DataFrame,
                                     rel_min_npmi: float = REL_MIN_NPMI,
                                     group=DECADE) -> DataFrame:
     """Raw records and a stop list (word column) to the selected pairs of each period."""
-    from collospark.sources.ngram_lines import ingest_ngram_lines as ingest
     rows = filters.clean_bigrams(ingest(lines), stopwords)
     return collocations_of(rows, group, min_npmi, rel_min_npmi)
 
@@ -276,3 +277,11 @@ def top_k_collocations(spark: SparkSession, base: str, k: int = TOP_K) -> DataFr
 def top10_report(spark: SparkSession, base: str) -> DataFrame:
     """The ten strongest collocations of each decade."""
     return ranking.top_k_collocations(extract_collocations(spark, base), REPORT_K)
+
+
+def write_collocations(selected: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write selected pairs as ``decade w1 w2<TAB>npmi``, decades contiguous, strongest first.
+
+    Refuses an existing path unless ``mode`` says otherwise.
+    """
+    write_ranked_lines(ranking.sort_collocations(selected), path, mode=mode)

@@ -17,7 +17,13 @@ from collospark.functions.text import java_trim
 from collospark.operators import ranking, scoring
 from collospark.operators.joins import broadcast_if_small
 from collospark.sources.catalog import read_table
-from collospark.sources.stages import DECIMAL_NUMBER, STAGE_VALUES, parse_stage_lines
+from collospark.sources.stages import (
+    DECIMAL_NUMBER,
+    SCORES,
+    STAGE_VALUES,
+    parse_stage_lines,
+    stage_line,
+)
 
 RUN_DECADE = ["run_id", "decade"]
 STAGE_STEPS = tuple(STAGE_VALUES)
@@ -268,3 +274,15 @@ def unresumable_runs(spark: SparkSession, base: str) -> DataFrame:
     why = F.coalesce(F.col("reason"),
                      F.when(F.coalesce(F.col("_ok"), F.lit(0)) == 0, F.lit("no parsable lines")))
     return joined.select("run_id", why.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def write_run_outputs(ranked: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write each run's ranked lines ``decade w1 w2<TAB>npmi`` under ``<path>/run_id=<id>/``.
+
+    Range partitioning on (run_id, decade, rank) keeps each run's files in
+    rank order; the saved stage lines are only read, never changed.
+    """
+    keys = ["run_id", "decade", "rank"]
+    (ranked.repartitionByRange(*keys).sortWithinPartitions(*keys)
+     .select(stage_line(SCORES).alias("value"), "run_id")
+     .write.mode(mode).partitionBy("run_id").text(path))

@@ -68,3 +68,12 @@ def duplicate_scans(pages: DataFrame) -> DataFrame:
     return (per_page.join(texts, "page_id")
             .select("page_id", "deliveries", "distinct_texts", "first_ingested_at",
                     "last_ingested_at", (F.col("distinct_texts") > 1).alias("text_changed")))
+
+
+def bigrams_from_text(docs: DataFrame, text: str = "text", period: str = "year") -> DataFrame:
+    """(period, w1, w2, occurrences) from any table of texts with a period column.
+
+    Tokens and adjacent pairs are as for pages; every document counts once.
+    """
+    return (adjacent_pairs(docs.select(period, text), text=text, keep=[period])
+            .groupBy(period, "w1", "w2").agg(F.count("*").alias("occurrences")))

@@ -57,3 +57,27 @@ def release_changes(counts: DataFrame, old: str = OLD_RELEASE, new: str = NEW_RE
                  F.sum(F.when(F.col("version") == new, F.col("match_count"))).alias("new_count")))
     return (sums.where(F.col("old_count").isNotNull() & F.col("new_count").isNotNull())
             .withColumn("change", F.col("new_count") - F.col("old_count")))
+
+
+def upsert_release(spark, stored_path: str, release: DataFrame, version_tag: str) -> str:
+    """Merge a release into the stored current-count table and write it as a new version.
+
+    The table lives under ``stored_path/version=<tag>``; the newest tag is the
+    current table.  Writing a new folder rather than overwriting the one being
+    read keeps every step restartable; applying the same release again gives
+    the same rows.  Returns the path written.
+    """
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(stored_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stored = None
+    if fs.exists(root):
+        tags = sorted(s.getPath().getName().split("=", 1)[1] for s in fs.listStatus(root)
+                      if s.getPath().getName().startswith("version="))
+        if tags:
+            stored = spark.read.parquet(f"{stored_path}/version={tags[-1]}")
+    if stored is None:
+        stored = current_counts(release.limit(0))
+    target = f"{stored_path}/version={version_tag}"
+    merge_release(stored, release).write.mode("errorifexists").parquet(target)
+    return target

@@ -89,3 +89,38 @@ def test_report_file(spark, tmp_path):
     report.write_report(rep, path)
     body = "".join(p.read_text() for p in (tmp_path / "report").iterdir() if p.name.startswith("part-"))
     assert body.rstrip("\n") == texts[1980] + "\n\n" + texts[1990]
+
+
+def test_run_outputs_and_collocation_text(spark, tmp_path):
+    from collospark.plans import stages
+    ranked = stages.restart_from_scores(spark, data_dir("sf0.01"))
+    path = tmp_path / "runs"
+    stages.write_run_outputs(ranked, str(path))
+    runs = {p.name for p in path.iterdir() if p.name.startswith("run_id=")}
+    assert runs == {f"run_id={r.run_id}" for r in ranked.select("run_id").distinct().collect()}
+    sel = coll.extract_collocations(spark, data_dir("sf0.001"))
+    coll.write_collocations(sel, str(tmp_path / "sel"))
+    with pytest.raises(PySparkException):
+        coll.write_collocations(sel, str(tmp_path / "sel"))
+    lines = [x for p in sorted((tmp_path / "sel").iterdir()) if p.name.startswith("part-")
+             for x in p.read_text().splitlines()]
+    assert len(lines) == sel.count()
+
+
+def test_release_upsert_versions(spark, tmp_path):
+    from collospark.sources import releases
+    from collospark.sources.catalog import read_table
+    counts = read_table(spark, data_dir("sf0.001"), "bigram_counts")
+    store = str(tmp_path / "current")
+    releases.upsert_release(spark, store, counts.where(F.col("version") == releases.NEW_RELEASE), "1")
+    releases.upsert_release(spark, store, counts.where(F.col("version") == releases.OLD_RELEASE), "2")
+    again = releases.upsert_release(spark, store, counts.where(F.col("version") == releases.OLD_RELEASE), "3")
+    assert same_rows(spark.read.parquet(again).collect(), releases.current_counts(counts).collect())
+
+
+def test_bigrams_from_text(spark):
+    from collospark.sources.pages import bigrams_from_text
+    # Made-up documents for the test.
+    docs = spark.createDataFrame([(1950, "a b\na  b"), (1950, "b"), (1960, "a b c")], "year int, text string")
+    got = sorted(map(tuple, bigrams_from_text(docs).collect()))
+    assert got == [(1950, "a", "b", 2), (1950, "b", "a", 1), (1960, "a", "b", 1), (1960, "b", "c", 1)]
