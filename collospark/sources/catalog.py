@@ -34,14 +34,14 @@ def spread_scan(df: DataFrame) -> DataFrame:
     """Spread a scan over all cores when it yields fewer input splits than cores.
 
     A file written as one row group is read by a single task, which would
-    then do all per-row work alone.  Row filters that Catalyst pushes below
-    the repartition still run in the scan task; projections, joins and
-    partial aggregates after it run on every core.  Large inputs have many
-    splits and are returned unchanged, so no extra shuffle is added at scale.
+    then do all per-row work alone.  Large inputs have many splits and are
+    returned unchanged, so no extra shuffle is added at scale.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        # A sample of every row is a plan barrier for row filters: they stay
+        # above the repartition and run on all cores instead of in the scan.
+        return df.repartition(cores).sample(withReplacement=False, fraction=1.0, seed=0)
     return df
 
 
