@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from collospark.operators.counts import DECADE
+from collospark.session import cut_lineage
 
 RANK_DECIMALS = 9
 
@@ -57,6 +58,9 @@ def number_within(df: DataFrame, group, order: list[Column],
               .sortWithinPartitions(*keys)
               .withColumns({"_task": F.spark_partition_id(),
                             "_pos": F.monotonically_increasing_id()}))
+    # Both uses below must see the very same task boundaries and positions;
+    # a checkpoint fixes them once (and survives lost executors).
+    ranged = cut_lineage(ranged)
     blocks = (ranged.groupBy("_task", *group)
               .agg(F.min("_pos").alias("_first"), F.count("*").alias("_rows")))
     before = Window.partitionBy(*group).orderBy("_task").rowsBetween(
