@@ -55,6 +55,23 @@ def collocations_of(rows: DataFrame, group=DECADE, min_npmi: float = MIN_NPMI,
             .select(*group, "w1", "w2", "npmi"))
 
 
+def count_bigrams(lines: DataFrame, stopwords: DataFrame, group=DECADE) -> DataFrame:
+    """Raw records to per-period pair counts with the period total: (group, w1, w2, c12, n).
+
+    Parsing, the well-formed test, the alphabet and stop-word filters, the pair
+    sums and the period totals, as one plan.
+    """
+    group = list(group)
+    pairs = counts.pair_counts(filters.clean_bigrams(ingest(lines), stopwords), group)
+    return pairs.join(counts.period_totals(pairs, group), group)
+
+
+def score_bigrams(pairs: DataFrame, group=DECADE) -> DataFrame:
+    """Pair counts (group, w1, w2, c12) to scored pairs: marginals, pruning and NPMI."""
+    group = list(group)
+    return scoring.scored_pairs(counts.pair_statistics(pairs.select(*group, "w1", "w2", "c12"), group))
+
+
 def extract_collocations_from_lines(lines: DataFrame, stopwords: DataFrame,
                                     min_npmi: float = MIN_NPMI,
                                     rel_min_npmi: float = REL_MIN_NPMI,

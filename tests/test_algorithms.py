@@ -163,3 +163,45 @@ def test_sample_size_and_reproducibility(spark):
     k = a.count()
     assert abs(k - 0.01 * total) <= 4 * (0.0099 * total) ** 0.5 + 1
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, sample_ngram_lines(spark, folder).collect()))
+
+
+def test_stage_stats_against_formatted_lines(spark):
+    from collospark.functions.text import format_java_double
+    from collospark.plans.analysis import stage_stats
+    folder = data_dir("sf0.001")
+    con = duck(folder)
+    stats = con.execute(coll.PAIR_STATISTICS_SQL).fetchall()
+    scored = con.execute(coll.SCORED_PAIRS_SQL).fetchall()
+    selected = con.execute(coll.EXTRACT_COLLOCATIONS_SQL).fetchall()
+    spark_scores = {(r.decade, r.w1, r.w2): r.npmi for r in coll.scored_pairs(spark, folder).collect()}
+
+    def size(lines):
+        return len(lines), sum(len(x.encode("utf-8")) for x in lines)
+    expected = {
+        "pair_counts": size([f"{d} {a} {b}\t{c12} {n}" for d, a, b, c12, n, c1, c2 in stats]),
+        "left_marginal": size([f"{d} {a} {b}\t{c12} {n} {c1}" for d, a, b, c12, n, c1, c2 in stats]),
+        "scored": size([f"{r[0]} {r[1]} {r[2]}\t{format_java_double(spark_scores[r[:3]])}" for r in scored]),
+        "selected": size([f"{d} {a} {b}\t{format_java_double(spark_scores[(d, a, b)])}"
+                          for d, a, b, _ in selected]),
+    }
+    got = {r.stage: (r.rows, r.bytes) for r in stage_stats(spark, folder).collect()}
+    assert got == expected
+
+
+def test_scan_window_counts_by_hand(spark, tmp_path):
+    import datetime as dt
+    from collospark.streaming import pages as page_jobs
+    t = dt.datetime(2026, 2, 1, 10, 15)
+    # Made-up deliveries for the test, all within the watermark.
+    rows = [(1, 1, 1, t, t, "a b c"), (2, 1, 2, t + dt.timedelta(minutes=30), t, "d"),
+            (3, 1, 3, t + dt.timedelta(hours=1), t, "e f"), (4, 1, 4, t + dt.timedelta(hours=5), t, "")]
+    schema = "page_id bigint, volume_id bigint, page_no int, scanned_at timestamp, ingested_at timestamp, text string"
+    src, out, ck = (str(tmp_path / x) for x in ("src", "out", "ck"))
+    spark.createDataFrame(rows, schema).write.parquet(src)
+    page_jobs.start_scan_window_counts(page_jobs.page_stream(spark, src), out, ck).awaitTermination()
+    # A later batch moves the watermark past every window so all of them are emitted.
+    spark.createDataFrame([(5, 1, 5, t + dt.timedelta(days=5), t, "z")], schema).write.mode("append").parquet(src)
+    page_jobs.start_scan_window_counts(page_jobs.page_stream(spark, src), out, ck).awaitTermination()
+    page_jobs.start_scan_window_counts(page_jobs.page_stream(spark, src), out, ck).awaitTermination()
+    got = {(r.window_start.hour, r.pages, r.tokens) for r in spark.read.parquet(out).collect()}
+    assert {(10, 2, 4), (11, 1, 2), (15, 1, 0)} <= got

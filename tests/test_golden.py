@@ -67,3 +67,17 @@ def test_sorted_output(stats):
     sel = scoring.collocations(stats, -1.0, 1.0).select("decade", "w1", "w2", "npmi")
     ranked = [(r.rank, r.w1) for r in ranking.sort_collocations(sel).orderBy("rank").collect()]
     assert ranked == [(1, "fast"), (2, "red"), (3, "The"), (4, "white"), (5, "red")]
+
+
+def test_composites_from_raw_lines(spark):
+    from collospark.plans import collocations as coll
+    # The golden table written as made-up raw records.
+    lines = spark.createDataFrame([(i, f"{a} {b}\t{y}\t{c}") for i, (a, b, y, c) in enumerate(GOLDEN)],
+                                  "record_id bigint, value string")
+    stop = spark.createDataFrame([("the",), ("of",)], "word string")
+    counted = coll.count_bigrams(lines, stop)
+    assert counted.count() == 12
+    scored = coll.score_bigrams(counted)
+    assert sorted((r.w1, r.w2) for r in scored.collect()) == sorted(SCORED)
+    chosen = coll.extract_collocations_from_lines(lines, stop, 0.5, 1.0)
+    assert sorted((r.w1, r.w2) for r in chosen.collect()) == [("fast", "car"), ("red", "wine")]
