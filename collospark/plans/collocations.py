@@ -81,7 +81,7 @@ def extract_collocations_from_lines(lines: DataFrame, stopwords: DataFrame,
     return collocations_of(rows, group, min_npmi, rel_min_npmi)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- check SQL for DuckDB
 
 def _clean_ctes(period_expr: str = "year - (year % 10)", period: str = "decade") -> str:
     return ("WITH " + PARSED_LINES_CTE + "," + ENG_STOPWORDS_CTE + f""",

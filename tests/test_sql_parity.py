@@ -1,4 +1,4 @@
-"""Every job with reference SQL matches DuckDB over the same tables."""
+"""Every job with check SQL matches DuckDB over the same tables."""
 
 from __future__ import annotations
 
