@@ -83,7 +83,7 @@ def train_quality_model(votes: DataFrame, stats: DataFrame, scored: DataFrame,
     test = labelled.where(F.col("_holdout"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
-    classifier = LogisticRegression(labelCol="label", featuresCol="features", maxIter=200,
+    classifier = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50,
                                     regParam=REG_PARAM, elasticNetParam=0.0)
     model = Pipeline(stages=[assembler, scaler, classifier]).fit(train)
     auc = None
