@@ -50,11 +50,11 @@ def number_within(df: DataFrame, group, order: list[Column],
     and is broadcast, so the ranged rows are not shuffled again.  Many small
     groups are better served by :func:`top_within`-style windows.
     """
-    spark = df.sparkSession
     group = list(group)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc() for c in group] + list(order)
-    ranged = (df.repartitionByRange(parts, *keys)
+    # Without a fixed count, adaptive execution sizes the ranges to the data.
+    shuffled = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    ranged = (shuffled
               .sortWithinPartitions(*keys)
               .withColumns({"_task": F.spark_partition_id(),
                             "_pos": F.monotonically_increasing_id()}))
