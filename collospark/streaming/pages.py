@@ -123,7 +123,9 @@ def first_deliveries(pages: DataFrame) -> DataFrame:
 
 def signed_page_pairs(signed: DataFrame, keep=("scan_date",)) -> DataFrame:
     """(keep..., w1, w2, sign) for each adjacent token pair of the signed pages."""
-    dated = signed.withColumn("scan_date", F.to_date("scanned_at"))
+    # The UTC calendar day, whatever the session's time zone.
+    utc_day = F.floor(F.unix_micros("scanned_at") / 86_400_000_000).cast("int")
+    dated = signed.withColumn("scan_date", F.date_from_unix_date(utc_day))
     return adjacent_pairs(dated, keep=[*keep, "sign"])
 
 

@@ -101,3 +101,17 @@ def test_first_delivery_wins_and_is_retracted_when_beaten(spark, tmp_path):
                    ("2026-01-05", "y", "z"): 1}
     alerts = spark.read.parquet(late).collect()
     assert sorted((r.page_id, r.delay_hours) for r in alerts) == [(1, 25.0), (2, 72.0)]
+
+
+def test_scan_date_is_utc_in_any_session_zone(spark, tmp_path):
+    t = dt.datetime(2026, 1, 5, 23, 30)
+    schema = "page_id bigint, volume_id bigint, page_no int, scanned_at timestamp, ingested_at timestamp, text string"
+    src, out, ck = (str(tmp_path / x) for x in ("src", "out", "ck"))
+    spark.createDataFrame([(1, 1, 1, t, t, "late night")], schema).write.parquet(src)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        page_jobs.start_page_pair_counts(page_jobs.page_stream(spark, src), out, ck).awaitTermination()
+        got = [str(r.scan_date) for r in page_jobs.read_page_pair_counts(spark, out).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == ["2026-01-05"]
