@@ -81,3 +81,17 @@ def test_composites_from_raw_lines(spark):
     assert sorted((r.w1, r.w2) for r in scored.collect()) == sorted(SCORED)
     chosen = coll.extract_collocations_from_lines(lines, stop, 0.5, 1.0)
     assert sorted((r.w1, r.w2) for r in chosen.collect()) == [("fast", "car"), ("red", "wine")]
+
+
+def test_language_filter_per_corpus(spark):
+    # Made-up counts for the test: Hebrew words with a final form, with vowel points,
+    # with punctuation and a Latin word; English rows with a stop word and a digit.
+    rows = [("heb-all", "שלום", "עולם", 1990, 3), ("heb-all", "שָׁלוֹם", "עולם", 1990, 3),
+            ("heb-all", "של\"ום", "עולם", 1990, 3), ("heb-all", "abc", "עולם", 1990, 3),
+            ("heb-all", "את", "עולם", 1990, 3), ("eng-us", "red", "wine", 1990, 3),
+            ("eng-us", "the", "wine", 1990, 3), ("eng-us", "B2B", "wine", 1990, 3),
+            ("eng-fiction", "שלום", "עולם", 1990, 3)]
+    counts_df = spark.createDataFrame(rows, "corpus string, w1 string, w2 string, year int, match_count bigint")
+    stop = spark.createDataFrame([("eng", "the"), ("heb", "את")], "lang string, word string")
+    got = sorted((r.corpus, r.w1) for r in filters.filter_language(counts_df, stop).collect())
+    assert got == [("eng-us", "red"), ("heb-all", "שלום")]
