@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 
 from collospark.session import cut_lineage
 
-MAX_ROUNDS = 200
-CHECKPOINT_EVERY = 1
 DAMPING = 0.85
 
 
-def connected_components(edges: DataFrame, group=("decade",), max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, group=("decade",)) -> DataFrame:
     """(group, word, component, size): component = smallest word of the word's component.
 
     Min-label propagation with pointer jumping: each round a word takes the
     smallest label among itself and its neighbours, then the label of its
-    label.  Labels only decrease and stay inside the component, and the
-    number of rounds grows with the log of the component's diameter.
+    label.  Labels only decrease and stay inside the component, so the loop
+    ends, and only when nothing changes any more; the number of rounds grows
+    with the log of the component's diameter.
     """
     group = list(group)
     links = edges.select(*group, F.col("w1").alias("a"), F.col("w2").alias("b"))
@@ -31,7 +30,8 @@ def connected_components(edges: DataFrame, group=("decade",), max_rounds: int =
     both = cut_lineage(both.distinct())
     labels = cut_lineage(both.groupBy(*group, "a").agg(
         F.least(F.min("a"), F.min("b")).alias("label")).withColumnRenamed("a", "word"))
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         neighbour = (both.join(labels.withColumnRenamed("word", "b"), [*group, "b"])
                      .groupBy(*group, "a").agg(F.min("label").alias("nl"))
                      .withColumnRenamed("a", "word"))
@@ -44,21 +44,21 @@ def connected_components(edges: DataFrame, group=("decade",), max_rounds: int =
         changed = (new.join(labels.withColumnRenamed("label", "old"), [*group, "word"])
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = new
-        if changed == 0:
-            break
     sizes = labels.groupBy(*group, "label").agg(F.count("*").alias("size"))
     return (labels.join(sizes, [*group, "label"])
             .select(*group, "word", F.col("label").alias("component"), "size"))
 
 
 def pagerank(edges: DataFrame, group=("decade",), damping: float = DAMPING,
-             tol: float = 1e-9, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+             tol: float = 1e-9) -> DataFrame:
     """(group, word, rank): PageRank with dangling mass spread evenly, ranks summing to 1.
 
     With s = (1 - d) + d * (dangling rank mass), the ranks are s * y where
     y = 1/N + d * M y has no dangling term; y is found by iteration and the
     ranks follow as y / sum(y) per group.  A node's self-loop is solved in
-    closed form, so a round only waits on paths through other nodes.
+    closed form, so a round only waits on paths through other nodes.  Every
+    round shrinks the distance to the solution by ``damping`` at least, so the
+    loop ends at any tolerance that doubles can express.
     """
     group = list(group)
     e = edges.select(*group, F.col("w1").alias("src"), F.col("w2").alias("dst")).distinct()
@@ -77,7 +77,8 @@ def pagerank(edges: DataFrame, group=("decade",), damping: float = DAMPING,
                        .select(*group, "src", "dst", (damping / F.col("deg")).alias("w")))
     y = base.select(*group, "word", (F.col("t") / F.col("keep")).alias("y"))
     y = cut_lineage(y)
-    for _ in range(max_rounds):
+    delta = 1.0
+    while delta is not None and delta > tol:
         inflow = (flow.join(y.withColumnRenamed("word", "src"), [*group, "src"])
                   .groupBy(*group, "dst").agg(F.sum(F.col("w") * F.col("y")).alias("in"))
                   .withColumnRenamed("dst", "word"))
@@ -88,7 +89,5 @@ def pagerank(edges: DataFrame, group=("decade",), damping: float = DAMPING,
         delta = (new.join(y.withColumnRenamed("y", "old"), [*group, "word"])
                  .agg(F.max(F.abs(F.col("y") - F.col("old")) / F.col("y")).alias("d")).first()["d"])
         y = new
-        if delta is None or delta <= tol:
-            break
     total = y.groupBy(*group).agg(F.sum("y").alias("s"))
     return y.join(total, group).select(*group, "word", (F.col("y") / F.col("s")).alias("rank"))
