@@ -155,7 +155,7 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     first = rows.where(F.col("place").isin([g for g in tops.values()])) if held else rows
     visiting = (first.groupBy("doc_id", "place").agg(F.min("text").alias("text")).join(guests, "place")
                 .select("doc_id", "text", "place", F.col("to").alias("range"), F.lit(1).alias("guest")))
-    return (rows.withColumn("guest", F.lit(0)).unionByName(visiting).groupBy("range")
+    return (rows.withColumn("guest", F.lit(0)).unionByName(visiting).repartition(parts, "range").groupBy("range")
             .applyInArrow(_compare_with_next, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                           "edited_fingerprint string, near_edited double, near_next double"))
 

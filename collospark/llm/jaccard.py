@@ -230,7 +230,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n")))
     parts = tables.count_parts(sets.agg(F.sum("n_shingles")).first()[0], TOKENS_PER_PART)
     repeated = (docs.mapInArrow(_shingle_parts(parts), "part int, token binary, owner binary, sets binary, here binary")
-                .groupBy("part").applyInArrow(_count_repeated, "set_id long, repeated long")
+                .repartition(parts, "part").groupBy("part").applyInArrow(_count_repeated, "set_id long, repeated long")
                 .groupBy("set_id").agg(F.sum("repeated").alias("repeated")))
     able = groups.join(repeated, "set_id").where(100 * F.col("repeated") >= PERCENT * F.col("n"))
     texts = docs.join(able.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")

@@ -212,7 +212,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, end_id
     open_ = pieces.where(F.col("length") < window).count()
     groups = tables.count_parts(open_, PIECES_PER_GROUP)
     return (pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "lot"), F.lit(groups)))
-            .groupBy("group").applyInArrow(_pack_group(window), f"{schema}, sequence_id long, offset long"))
+            .repartition(groups, "group").groupBy("group").applyInArrow(_pack_group(window), f"{schema}, sequence_id long, offset long"))
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:

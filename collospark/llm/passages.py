@@ -227,7 +227,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, with_text: b
     segments = cut_lineage(texts.select("text", "wanted").mapInArrow(
         _segment_words(length), "anchor long, segment long, times long, words array<long>"))
     shards = tables.count_parts(segments.agg(F.sum(F.size("words"))).first()[0], WORDS_PER_SHARD)
-    repeated = (segments.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    repeated = (segments.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).repartition(shards, "shard").groupBy("shard")
                 .applyInArrow(_match_shard(length), "anchor long, segment long, first long, last long"))
     spans = (found.join(repeated, ["anchor", "segment"])
              .groupBy("row").agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("first"),
