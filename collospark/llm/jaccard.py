@@ -40,7 +40,8 @@ MOST_MATCHES = 16
 #: Leaders are tried again while a pass links more than this share of the members.
 WORTH_REPEATING = 0.02
 
-SHARED = np.uint32(0xFFFFFFFF)
+SHARED = np.uint16(0xFFFF)
+MOST_SETS = 60_000           # sets of one batch, so that 16 bits number them
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,15 +68,17 @@ def _shingle_parts(parts: int):
         first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
         times = np.diff(np.append(first, len(found)))
         shared = np.repeat(times > 1, times)
-        token, owner = found[first], np.where(times > 1, SHARED, owners[first].astype(np.uint32))
+        token, owner = found[first], np.where(times > 1, SHARED, owners[first].astype(np.uint16))
         cuts = np.arange(parts + 1, dtype=np.float64) * (2.0 ** 48 / parts)
+        # 32 bits tell the shingles of one range apart well enough: a mix-up only keeps a document in the join
+        short = ((token - cuts[np.searchsorted(cuts, token, side="right") - 1].astype(np.uint64)) * np.uint64(parts) >> np.uint64(16)).astype(np.uint32)
         at, at_all = np.searchsorted(token, cuts), np.searchsorted(found, cuts)
         at[-1], at_all[-1] = len(token), len(found)
         rows = {"part": [], "token": [], "owner": [], "sets": [], "here": []}
         for p in range(parts):
             own, everyone = slice(at[p], at[p + 1]), slice(at_all[p], at_all[p + 1])
             here = np.bincount(owners[everyone][shared[everyone]], minlength=len(sets)).astype(np.uint32)
-            for name, value in zip(rows, (p, token[own].tobytes(), owner[own].tobytes(), sets.tobytes(), here.tobytes())):
+            for name, value in zip(rows, (p, short[own].tobytes(), owner[own].tobytes(), sets.tobytes(), here.tobytes())):
                 rows[name].append(value)
         return pa.RecordBatch.from_arrays(
             [pa.array(rows["part"], pa.int32()), *(pa.array(rows[k], pa.binary()) for k in list(rows)[1:])], list(rows))
@@ -92,7 +95,7 @@ def _shingle_parts(parts: int):
                         owners.append(np.full(len(found[-1]), len(sets), dtype=np.int64))
                         sets[set_id] = None
                         held += len(found[-1])
-                if held >= TOKENS_PER_PART // 2:
+                if held >= TOKENS_PER_PART // 3 or len(sets) >= MOST_SETS:
                     yield send(np.concatenate(found), np.concatenate(owners), np.array(list(sets), dtype=np.uint64))
                     found, owners, sets, held = [], [], {}, 0
         if held:
@@ -110,8 +113,8 @@ def _count_repeated(table: pa.Table) -> pa.Table:
     tokens, owners, local = [], [], []
     for token, owner, sets, here in zip(*(table.column(c).to_pylist() for c in ("token", "owner", "sets", "here"))):
         sets, here = np.frombuffer(sets, np.uint64), np.frombuffer(here, np.uint32)
-        owner = np.frombuffer(owner, np.uint32)
-        tokens.append(np.frombuffer(token, np.uint64))
+        owner = np.frombuffer(owner, np.uint16)
+        tokens.append(np.frombuffer(token, np.uint32))
         owners.append(np.where(owner == SHARED, np.uint64(0), np.append(sets, np.uint64(0))[np.minimum(owner, len(sets))]))
         local.append((sets[here > 0], here[here > 0]))
     token, owner = np.concatenate(tokens), np.concatenate(owners)

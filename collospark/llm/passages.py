@@ -215,8 +215,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, with_text: b
     Repeated rows are copies of each other.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("row", F.xxhash64("doc_id", "text"))
-    found = cut_lineage(rows.select("row", "text").mapInArrow(
-        _segments(length), "row long, anchor long, segment long, start int, windows int"))
+    # read twice: cheaper than to store one row per dozen words of the corpus
+    found = rows.select("row", "text").mapInArrow(_segments(length), "row long, anchor long, segment long, start int, windows int")
     often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     found = cut_lineage(found.join(often, "anchor"))
     kinds = (found.groupBy("anchor", "segment")
