@@ -32,7 +32,7 @@ from collospark.session import cut_lineage
 
 SHINGLE_WORDS = 5
 PERCENT = 75          # two documents link from this similarity on
-TOKENS_PER_PART = 6_000_000
+TOKENS_PER_PART = 3_000_000
 #: Cost of verifying one candidate pair, in postings read.
 VERIFY_COST = 50.0
 #: Longest extension of a prefix that is weighed.

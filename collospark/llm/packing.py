@@ -30,7 +30,7 @@ WINDOW = 4096
 END_ID = 2
 #: Documents whose left-over pieces are packed together.
 PIECES_PER_GROUP = 1500
-REMEMBERED_WORDS = 1_500_000
+REMEMBERED_WORDS = 500_000
 
 # Words of plain Latin letters, closed by ASCII punctuation other than the
 # apostrophe: the tokenizer's own rules cut them into exactly these two parts,
@@ -121,7 +121,7 @@ def _pieces(tokenizer_json: str, window: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_json)
         for batch in batches:
-            for rows in slices(batch, limit=16 << 20):
+            for rows in slices(batch, limit=6 << 20):
                 ids, bounds = encoder.encode(rows.column("text"))
                 out = {k: [] for k in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "lot")}
                 for i, doc in enumerate(rows.column("doc_id").to_pylist()):
