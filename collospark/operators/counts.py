@@ -43,12 +43,12 @@ def pair_statistics(pairs: DataFrame, group=DECADE) -> DataFrame:
     and adaptive execution splits a hot word's join partition, where a window
     would sort all pairs of that word in one task.  n is derived from the
     (much smaller) first-word marginals and travels with them; the per-period
-    table has one row per period and is broadcast at runtime.
+    table has one row per period and is broadcast.
     """
     group = list(group)
     c1 = left_marginals(pairs, group)
     n = c1.groupBy(*group).agg(F.sum("c1").alias("n"))
-    c1n = c1.join(n, group)
+    c1n = c1.join(F.broadcast(n), group)
     c2 = right_marginals(pairs, group)
     return (pairs.join(c1n, [*group, "w1"])
             .join(c2, [*group, "w2"])

@@ -1,27 +1,13 @@
-"""Join helpers that keep broadcasts behind a size check."""
+"""Lookup joins; Spark measures the lookup side and broadcasts it if its bytes allow."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest lookup table (rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Counting stops at ``max_rows + 1`` rows, so the check costs one scan of a
-    small table at most.  A larger table is joined by shuffle as usual.
-    """
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
 
 
 def without_words(df: DataFrame, words: DataFrame, columns=("w1", "w2")) -> DataFrame:
     """Rows of ``df`` where none of ``columns`` equals a ``word`` of ``words`` (exact match)."""
-    lookup = broadcast_if_small(words.select("word").distinct())
+    lookup = words.select("word").distinct()
     for name in columns:
         df = df.join(lookup.withColumnRenamed("word", name), name, "left_anti")
     return df

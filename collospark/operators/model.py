@@ -15,6 +15,7 @@ from collospark.session import cut_lineage
 PAIR = ["decade", "w1", "w2"]
 HOLDOUT_SHARE = 0.2
 SEED = 17
+MAX_ITER = 200
 REG_PARAM = 0.1
 
 FEATURES = [
@@ -83,9 +84,11 @@ def train_quality_model(votes: DataFrame, stats: DataFrame, scored: DataFrame,
     test = labelled.where(F.col("_holdout"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True)
-    classifier = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50,
+    classifier = LogisticRegression(labelCol="label", featuresCol="features", maxIter=MAX_ITER,
                                     regParam=REG_PARAM, elasticNetParam=0.0)
     model = Pipeline(stages=[assembler, scaler, classifier]).fit(train)
+    if model.stages[-1].summary.totalIterations >= MAX_ITER:
+        raise RuntimeError(f"the quality model did not converge in {MAX_ITER} iterations")
     auc = None
     classes = test.agg(F.count_distinct("label")).first()[0]
     if classes == 2:

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from collospark.operators.counts import DECADE
-from collospark.operators.joins import broadcast_if_small
 from collospark.session import cut_lineage
 
 RANK_DECIMALS = 9
@@ -48,8 +47,7 @@ def number_within(df: DataFrame, group, order: list[Column],
 
     Meant for few, large groups (periods).  Because each group covers a
     contiguous run of tasks, the block table has at most tasks + groups rows;
-    after a row-count check it is broadcast, so the ranged rows are not
-    shuffled again.  Many small groups are better served by
+    it is broadcast, so the ranged rows are not shuffled again.  Many small groups are better served by
     :func:`top_within`-style windows.
     """
     group = list(group)
@@ -68,7 +66,7 @@ def number_within(df: DataFrame, group, order: list[Column],
     before = Window.partitionBy(*group).orderBy("_task").rowsBetween(
         Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-    offsets = broadcast_if_small(blocks.select("_task", *group, "_first", "_before"))
+    offsets = F.broadcast(blocks.select("_task", *group, "_first", "_before"))
     return (ranged.join(offsets, ["_task", *group])
             .withColumn(rank_col, (F.col("_before") + F.col("_pos") - F.col("_first") + 1)
                         .cast("int"))

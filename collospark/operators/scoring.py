@@ -13,6 +13,7 @@ from collospark.functions.scores import (
     relative_npmi,
 )
 from collospark.operators.counts import DECADE
+from collospark.session import cut_lineage
 
 MIN_COUNT = 2
 
@@ -62,12 +63,14 @@ def score_totals(scored: DataFrame, group=DECADE) -> DataFrame:
 def relative_scores(scored: DataFrame, group=DECADE) -> DataFrame:
     """Each scored pair's share rel_npmi of its group's NPMI sum.
 
-    The per-group sums form a table with one row per period; the join is
-    planned as a broadcast once adaptive execution has measured it.
+    The scored pairs are stored once and read for both the sums and the rows.
+    The sums have one row per group, so they are broadcast: no scored row is
+    moved for them.
     """
     group = list(group)
+    scored = cut_lineage(scored)
     totals = score_totals(scored, group).select(*group, "sum_npmi")
-    return (scored.join(totals, group)
+    return (scored.join(F.broadcast(totals), group)
             .withColumn("rel_npmi", relative_npmi("npmi", "sum_npmi")))
 
 

@@ -29,10 +29,13 @@ def _ids(words: DataFrame, name: str) -> DataFrame:
 
 def word_vectors(stats: DataFrame, rank: int = RANK, max_iter: int = 10, reg: float = 0.05,
                  seed: int = 7) -> DataFrame:
-    """(decade, word, vector array<double>) from pair statistics (decade, w1, w2, c12, n, c1, c2)."""
+    """(decade, word, vector array<double>) from pair statistics (decade, w1, w2, c12, n, c1, c2).
+
+    Every word of the statistics gets a vector; one that no pair ties to
+    others more than chance has only zeros.
+    """
     require_checkpoint_dir(stats.sparkSession)
-    ppmi = (stats.where(F.col("c12") >= 2)
-            .withColumn("ppmi", F.greatest(pmi("c12", "c1", "c2", "n"), F.lit(0.0))))
+    ppmi = stats.withColumn("ppmi", F.greatest(pmi("c12", "c1", "c2", "n"), F.lit(0.0)))
     left = _ids(ppmi.select("decade", F.col("w1").alias("word")), "uid")
     right = _ids(ppmi.select("decade", F.col("w2").alias("word")), "iid")
     ratings = (ppmi.join(left.withColumnRenamed("word", "w1"), ["decade", "w1"])
@@ -51,7 +54,7 @@ def word_vectors(stats: DataFrame, rank: int = RANK, max_iter: int = 10, reg: fl
         "decade", "word", F.concat(F.coalesce("lf", zeros), F.coalesce("rf", zeros)).alias("v"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x))
     return both.select("decade", "word",
-                       F.transform("v", lambda x: F.try_divide(x.cast("double"), norm)).alias("vector"))
+                       F.transform("v", lambda x: F.coalesce(F.try_divide(x.cast("double"), norm), F.lit(0.0))).alias("vector"))
 
 
 def similar_words(vectors: DataFrame, decade: int, word: str, k: int = 10) -> DataFrame:

@@ -112,7 +112,7 @@ def apply_pair_delta(spark: SparkSession, store: str, delta: DataFrame, delivery
                   .groupBy("decade", "w1", "w2").agg(F.sum("c12").alias("c12"))
                   .where(F.col("c12") > 0))
         target = _path(store, "pair_counts")
-        (merged.withColumn("version", F.lit(version)).repartition("decade")
+        (merged.withColumn("version", F.lit(version)).repartition("decade", "w1")   # a decade is written by many tasks
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("decade", "version").parquet(target))
         fresh = (_read_versions(spark, store, "pair_counts", PAIR_SCHEMA,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark.functions.text import ascii_word
-from collospark.operators.joins import broadcast_if_small
 from collospark.sources import ngram_lines as lines_src
 from collospark.sources.catalog import read_table
 from collospark.sources.stopwords import load_stopwords as clean_stopwords
@@ -119,19 +118,20 @@ def sample_ngram_lines(spark: SparkSession, base: str, fraction: float = SAMPLE_
                        seed: int = SAMPLE_SEED) -> DataFrame:
     """A Bernoulli sample of the raw records: each row kept with probability ``fraction``.
 
-    Every row, exact copies included, gets its own draw from a generator seeded
-    per input split, so the sample needs no shuffle and a rerun over the same
-    files gives the same rows.
+    Every row, exact copies included, has its own draw: a hash of the seed, the
+    file's name and the row's place in it.  The sample needs no shuffle and
+    does not depend on how many cores or tasks read the files.
     """
     raw = read_table(spark, base, "ngram_lines")
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 40))
+    return raw.where(draw < F.lit(int(fraction * (1 << 40))))
 
 
 def filter_loss_breakdown(spark: SparkSession, base: str) -> DataFrame:
     """Rows and occurrences removed by each rejection reason and word filter."""
     parsed = lines_src.parse_ngram_lines(read_table(spark, base, "ngram_lines"))
     stop = english_stopwords(spark, base)
-    words = broadcast_if_small(stop.select("word"))
+    words = stop.select("word")
     flagged = (parsed
                .join(words.select(F.col("word").alias("w1"), F.lit(True).alias("_s1")), "w1", "left")
                .join(words.select(F.col("word").alias("w2"), F.lit(True).alias("_s2")), "w2", "left"))

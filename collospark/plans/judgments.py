@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark.functions.text import java_trim
-from collospark.operators.joins import broadcast_if_small
 from collospark.plans import collocations as coll
 from collospark.sources.catalog import read_table
 
@@ -63,7 +62,7 @@ def precision_recall(votes: DataFrame, selected: DataFrame) -> DataFrame:
     The selection is first cut down to the voted pairs with a semi-join on the
     (size-checked, broadcast) vote keys, so only matching pairs meet the votes.
     """
-    keys = broadcast_if_small(votes.select(*PAIR).distinct())
+    keys = votes.select(*PAIR).distinct()
     hits = selected.select(*PAIR).join(keys, PAIR, "left_semi").distinct()
     flagged = votes.join(hits.withColumn("_sel", F.lit(True)), PAIR, "left")
     sel = F.col("_sel").isNotNull()

@@ -15,7 +15,6 @@ from collospark.functions.scores import npmi as npmi_of
 from collospark.functions.scores import relative_npmi
 from collospark.functions.text import java_trim
 from collospark.operators import ranking, scoring
-from collospark.operators.joins import broadcast_if_small
 from collospark.sources.catalog import read_table
 from collospark.sources.stages import (
     DECIMAL_NUMBER,
@@ -158,7 +157,7 @@ def parsed_stage_lines(spark: SparkSession, base: str, steps=STAGE_STEPS) -> Dat
     step's layout, with a ``parsed`` flag.  Each layout is parsed on its own so
     every row is matched against one pattern only.
     """
-    runs = broadcast_if_small(read_table(spark, base, "stage_runs").select("run_id", "last_step"))
+    runs = read_table(spark, base, "stage_runs").select("run_id", "last_step")
     lines = read_table(spark, base, "stage_lines").join(runs, "run_id")
     parts = [parse_stage_lines(lines.where(F.col("last_step") == step), step) for step in steps]
     out = parts[0]
@@ -173,7 +172,7 @@ def _run_lines(spark: SparkSession, base: str, steps) -> DataFrame:
 
 def _valid_runs(spark: SparkSession, base: str) -> DataFrame:
     args = launch_thresholds(read_table(spark, base, "stage_runs"))
-    return broadcast_if_small(args.where("valid").select("run_id", "min_npmi", "rel_min_npmi"))
+    return args.where("valid").select("run_id", "min_npmi", "rel_min_npmi")
 
 
 def _with_marginal(lines: DataFrame, word: str, name: str) -> DataFrame:

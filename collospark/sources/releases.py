@@ -72,8 +72,10 @@ def upsert_release(spark, stored_path: str, release: DataFrame, version_tag: str
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     stored = None
     if fs.exists(root):
-        tags = sorted(s.getPath().getName().split("=", 1)[1] for s in fs.listStatus(root)
-                      if s.getPath().getName().startswith("version="))
+        names = [s.getPath().getName() for s in fs.listStatus(root)]
+        # a version counts once its write has completed; tags are numbers, so 10 follows 9
+        tags = sorted((n.split("=", 1)[1] for n in names if n.startswith("version=")
+                       and fs.exists(jvm.org.apache.hadoop.fs.Path(root, f"{n}/_SUCCESS"))), key=lambda t: (len(t.lstrip("0")), t.lstrip("0")))
         if tags:
             stored = spark.read.parquet(f"{stored_path}/version={tags[-1]}")
     if stored is None:
