@@ -180,10 +180,10 @@ def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
 def link_members(members: DataFrame) -> DataFrame:
     """(id, component) of every member that links with another; members: (id, n, tokens)."""
     spark = members.sparkSession
-    postings = members.select("id", "n", F.explode("tokens").alias("token"))
-    frequency = postings.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    ranked = (postings.join(frequency, "token").groupBy("id", "n")
-              .agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("ranked")))
+    # one shuffle of the shingles serves for counting them and for keeping the shared ones
+    postings = (members.select("id", "n", F.explode("tokens").alias("token"))
+                .withColumn("df", F.count("*").over(Window.partitionBy("token"))).where("df > 1"))
+    ranked = postings.groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("ranked"))
     prefixes = cut_lineage(ranked.mapInArrow(_choose_prefixes, "id long, n long, matches long, token long"))
     labels = spark.createDataFrame([], "id long, component long")
     links = spark.createDataFrame([], "a long, b long")
