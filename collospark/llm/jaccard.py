@@ -37,8 +37,9 @@ TOKENS_PER_PART = 3_000_000
 VERIFY_COST = 50.0
 #: Longest extension of a prefix that is weighed.
 MOST_MATCHES = 16
-#: Leaders are tried again while a pass links more than this share of the members.
-WORTH_REPEATING = 0.02
+#: New leaders are tried while the closing pass would try more pairs than this for each posting,
+#: and while the last leaders spared it at least this share of them.
+PAIRS_PER_POSTING, WORTH_REPEATING = 2, 0.1
 
 SHARED = np.uint16(0xFFFF)
 MOST_SETS = 60_000           # sets of one batch, so that 16 bits number them
@@ -143,13 +144,13 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _choose_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, n, matches, token): the prefix of each document and the shared members it demands.
+    """(id, n, known, matches, token): the prefix of each document and the shared members it demands.
 
     ``ranked`` holds the shingles that occur in more than one member, rarest
-    first; the others come before them and can't match.
+    first, ``known`` of them; the others come before them and can't match.
     """
     for batch in batches:
-        ids, sizes, needs, tokens = [], [], [], []
+        ids, sizes, known, needs, tokens = [], [], [], [], []
         for doc, n, ranked in zip(*(batch.column(c).to_pylist() for c in ("id", "n", "ranked"))):
             overlap = -(-PERCENT * n // 100)
             spend = np.cumsum([r["df"] for r in ranked], dtype=np.float64)
@@ -162,10 +163,11 @@ def _choose_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             chosen = [r["token"] for r in ranked[:best[2]]]
             ids += [doc] * len(chosen)
             sizes += [n] * len(chosen)
+            known += [len(ranked)] * len(chosen)
             needs += [best[1]] * len(chosen)
             tokens += chosen
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, sizes, needs, tokens)],
-                                         ["id", "n", "matches", "token"])
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, sizes, known, needs, tokens)],
+                                         ["id", "n", "known", "matches", "token"])
 
 
 def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -177,6 +179,13 @@ def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
             .where(100 * both >= PERCENT * (F.col("na") + F.col("nb") - both)).select("a", "b"))
 
 
+def _untried_pairs(placed: DataFrame) -> float:
+    """How many pairs of postings have one token and different components."""
+    sizes = placed.groupBy("token", "component").agg(F.count("*").cast("double").alias("n"))
+    each = sizes.groupBy("token").agg(((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"))
+    return each.agg(F.sum("pairs")).first()[0] or 0.0
+
+
 def link_members(members: DataFrame) -> DataFrame:
     """(id, component) of every member that links with another; members: (id, n, tokens)."""
     spark = members.sparkSession
@@ -184,35 +193,36 @@ def link_members(members: DataFrame) -> DataFrame:
     postings = (members.select("id", "n", F.explode("tokens").alias("token"))
                 .withColumn("df", F.count("*").over(Window.partitionBy("token"))).where("df > 1"))
     ranked = postings.groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("ranked"))
-    prefixes = cut_lineage(ranked.mapInArrow(_choose_prefixes, "id long, n long, matches long, token long"))
+    prefixes = cut_lineage(ranked.mapInArrow(_choose_prefixes, "id long, n long, known long, matches long, token long"))
     labels = spark.createDataFrame([], "id long, component long")
     links = spark.createDataFrame([], "a long, b long")
-    total = members.count()
+    postings, before, turn = prefixes.count(), float("inf"), 0
     while True:
-        placed = (prefixes.join(labels, "id", "left")
-                  .withColumn("component", F.coalesce("component", "id")))
+        placed = cut_lineage(prefixes.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
+        untried = _untried_pairs(placed)
+        if untried <= PAIRS_PER_POSTING * postings or untried > (1 - WORTH_REPEATING) * before:
+            break
+        before, turn = untried, turn + 1
+        # the best leader has the fewest shingles of its own: it lies in the middle of its near copies
+        draw = F.struct(1 - F.col("known") / F.col("n"), F.xxhash64("id", F.lit(turn)))
         spread = (placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                              F.min_by("id", F.xxhash64("id")).alias("leader"),
-                                              F.min_by("component", F.xxhash64("id")).alias("led"))
+                                              F.min_by("id", draw).alias("leader"), F.min_by("component", draw).alias("led"))
                   .where("low < high"))
         # every member tries the leader with which it shares most of its prefix
         tries = (placed.join(spread, "token").where("component <> led")
                  .groupBy(F.col("id").alias("a"), F.col("leader").alias("b")).agg(F.count("*").alias("common")))
         best = Window.partitionBy("a").orderBy(F.desc("common"), "b")
         found = cut_lineage(_verified(tries.withColumn("r", F.row_number().over(best)).where("r = 1"), members))
-        n_found = found.count()
-        if n_found:
-            links = links.unionByName(found)
-            labels = cut_lineage(tables.components(links, "a", "b"))
-        if n_found <= WORTH_REPEATING * total:
-            break
-    placed = cut_lineage(prefixes.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
+        links = links.unionByName(found)
+        labels = cut_lineage(tables.components(links, "a", "b"))
     mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_lists = placed.join(mixed.select("token"), "token")
-    one, two = (open_lists.select("token", F.col("id").alias(i), F.col("n").alias(f"n{i}"), F.col("matches").alias(f"m{i}"),
+    one, two = (open_lists.select("token", F.col("id").alias(i), F.col("n").alias(f"n{i}"), F.col("known").alias(f"k{i}"), F.col("matches").alias(f"m{i}"),
                                   F.col("component").alias(f"c{i}")) for i in ("a", "b"))
     pairs = (one.join(two, "token")
-             .where("a < b and ca <> cb and 100 * least(na, nb) >= 75 * greatest(na, nb)")
+             # two sets share no more than the known shingles of either
+             .where("a < b and ca <> cb")
+             .where((100 + PERCENT) * F.least("ka", "kb") >= PERCENT * (F.col("na") + F.col("nb")))
              .groupBy("a", "b").agg(F.count("*").alias("common"), F.first(F.least("ma", "mb")).alias("needed"))
              .where("common >= needed"))
     rest = cut_lineage(_verified(pairs, members))
