@@ -236,7 +236,9 @@ def pair_statistics(spark: SparkSession, base: str) -> DataFrame:
 
 def count_pairs_stage(spark: SparkSession, base: str) -> DataFrame:
     """Step 1 on its own: per-decade pair counts with the decade total."""
-    return pair_statistics(spark, base).select("decade", "w1", "w2", "c12", "n")
+    pairs = counts.pair_counts(clean_rows(spark, base))
+    totals = F.broadcast(counts.period_totals(pairs))      # one row per decade
+    return pairs.join(totals, "decade").select("decade", "w1", "w2", "c12", "n")
 
 
 def scored_pairs(spark: SparkSession, base: str) -> DataFrame:
