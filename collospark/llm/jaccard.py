@@ -41,6 +41,9 @@ MOST_MATCHES = 16
 #: and while the last leaders spared it at least this share of them.
 PAIRS_PER_POSTING, WORTH_REPEATING = 2, 0.1
 
+#: Columns of 64 bits that sketch the known shingles of a member.
+SKETCH = ["s0", "s1", "s2", "s3"]
+
 SHARED = np.uint16(0xFFFF)
 MOST_SETS = 60_000           # sets of one batch, so that 16 bits number them
 
@@ -144,13 +147,16 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _choose_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, n, known, matches, token): the prefix of each document and the shared members it demands.
+    """(id, n, known, matches, token, sketch): the prefix of each document and the shared members it demands.
 
     ``ranked`` holds the shingles that occur in more than one member, rarest
     first, ``known`` of them; the others come before them and can't match.
+    Each known shingle flips one bit of the sketch, so two sketches differ in
+    no more bits than their sets differ in shingles.
     """
+    bits = 64 * len(SKETCH)
     for batch in batches:
-        ids, sizes, known, needs, tokens = [], [], [], [], []
+        ids, sizes, known, needs, tokens, sketches = [], [], [], [], [], []
         for doc, n, ranked in zip(*(batch.column(c).to_pylist() for c in ("id", "n", "ranked"))):
             overlap = -(-PERCENT * n // 100)
             spend = np.cumsum([r["df"] for r in ranked], dtype=np.float64)
@@ -166,8 +172,11 @@ def _choose_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             known += [len(ranked)] * len(chosen)
             needs += [best[1]] * len(chosen)
             tokens += chosen
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, sizes, known, needs, tokens)],
-                                         ["id", "n", "known", "matches", "token"])
+            flips = np.bincount(np.array([r["token"] for r in ranked], dtype=np.int64) % bits, minlength=bits)
+            sketches += [np.packbits(flips % 2 == 1).view(np.int64)] * len(chosen)
+        sketch = np.array(sketches, dtype=np.int64).reshape(-1, len(SKETCH)).T
+        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, sizes, known, needs, tokens, *sketch)],
+                                         ["id", "n", "known", "matches", "token", *SKETCH])
 
 
 def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -193,7 +202,8 @@ def link_members(members: DataFrame) -> DataFrame:
     postings = (members.select("id", "n", F.explode("tokens").alias("token"))
                 .withColumn("df", F.count("*").over(Window.partitionBy("token"))).where("df > 1"))
     ranked = postings.groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("df", "token"))).alias("ranked"))
-    prefixes = cut_lineage(ranked.mapInArrow(_choose_prefixes, "id long, n long, known long, matches long, token long"))
+    prefixes = cut_lineage(ranked.mapInArrow(
+        _choose_prefixes, "id long, n long, known long, matches long, token long, " + ", ".join(f"{s} long" for s in SKETCH)))
     labels = spark.createDataFrame([], "id long, component long")
     links = spark.createDataFrame([], "a long, b long")
     postings, before, turn = prefixes.count(), float("inf"), 0
@@ -218,11 +228,13 @@ def link_members(members: DataFrame) -> DataFrame:
     mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     open_lists = placed.join(mixed.select("token"), "token")
     one, two = (open_lists.select("token", F.col("id").alias(i), F.col("n").alias(f"n{i}"), F.col("known").alias(f"k{i}"), F.col("matches").alias(f"m{i}"),
-                                  F.col("component").alias(f"c{i}")) for i in ("a", "b"))
+                                  F.col("component").alias(f"c{i}"), *(F.col(s).alias(s + i) for s in SKETCH)) for i in ("a", "b"))
+    differing = sum(F.bit_count(F.col(s + "a").bitwiseXOR(F.col(s + "b"))) for s in SKETCH)
     pairs = (one.join(two, "token")
-             # two sets share no more than the known shingles of either
              .where("a < b and ca <> cb")
+             # two sets share no more than the known shingles of either, and half of what their sketches leave of both
              .where((100 + PERCENT) * F.least("ka", "kb") >= PERCENT * (F.col("na") + F.col("nb")))
+             .where((100 + PERCENT) * (F.col("ka") + F.col("kb") - differing) >= 2 * PERCENT * (F.col("na") + F.col("nb")))
              .groupBy("a", "b").agg(F.count("*").alias("common"), F.first(F.least("ma", "mb")).alias("needed"))
              .where("common >= needed"))
     rest = cut_lineage(_verified(pairs, members))
