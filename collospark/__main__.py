@@ -1,10 +1,14 @@
-"""Command line: run the full collocation job over a folder of tables.
+"""Command line: run the full collocation job, or select again from saved scores.
 
-    python -m collospark extract BASE OUT MIN_NPMI REL_MIN_NPMI [--period-years N]
+    python -m collospark extract INPUT OUT MIN_NPMI REL_MIN_NPMI [--period-years N]
+                                 [--format tables|text|sequencefile] [--stopwords FILE]
+    python -m collospark select SCORES OUT MIN_NPMI REL_MIN_NPMI
 
-BASE holds ngram_lines.parquet and stopword_lists.parquet.  OUT receives lines
-``decade w1 w2<TAB>npmi``, each period contiguous, strongest first; an
-existing OUT is refused.  Thresholds must be decimal numbers (``0.5``,
+By default INPUT is a folder with ngram_lines.parquet and stopword_lists.parquet.
+With another format it holds the raw records themselves, and FILE lists one stop
+word per line.  SCORES holds saved lines ``decade w1 w2<TAB>npmi`` of all scored
+pairs.  OUT receives lines of the same form, each period contiguous, strongest
+first; an existing OUT is refused.  Thresholds must be decimal numbers (``0.5``,
 ``1e-3``); ``NaN`` or ``0,5`` are rejected before any work starts.
 """
 
@@ -30,23 +34,41 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="collospark")
     sub = parser.add_subparsers(dest="command", required=True)
     run = sub.add_parser("extract", help="select and rank the collocations of every period")
-    run.add_argument("base")
-    run.add_argument("out")
-    run.add_argument("min_npmi", type=threshold)
-    run.add_argument("rel_min_npmi", type=threshold)
+    again = sub.add_parser("select", help="select and rank saved scores with new thresholds")
+    run.add_argument("input")
+    again.add_argument("scores")
+    for command in (run, again):
+        command.add_argument("out")
+        command.add_argument("min_npmi", type=threshold)
+        command.add_argument("rel_min_npmi", type=threshold)
+    run.add_argument("--format", choices=["tables", "text", "sequencefile"], default="tables")
+    run.add_argument("--stopwords", help="stop-list file; needed for text and SequenceFiles")
     run.add_argument("--period-years", type=int, default=10,
                      help="period width in years: 10 for decades, 100 for centuries, 1 for years")
     args = parser.parse_args(argv)
+    if args.command == "extract" and (args.format == "tables") == bool(args.stopwords):
+        parser.error("--stopwords goes with --format text or sequencefile")
 
     from collospark.functions.text import period_of
-    from collospark.operators import ranking
+    from collospark.operators import filters, ranking, scoring
     from collospark.plans import collocations as coll
     from collospark.session import build_session
-    from collospark.sources.stages import write_ranked_lines
+    from collospark.sources import ngram_lines, stopwords
+    from collospark.sources.stages import SCORES, read_stage_text, write_ranked_lines
 
     spark = build_session()
-    rows = coll.clean_rows(spark, args.base).withColumn("decade", period_of("year", args.period_years))
-    selected = coll.collocations_of(rows, ["decade"], args.min_npmi, args.rel_min_npmi)
+    if args.command == "select":
+        scores = read_stage_text(spark, args.scores, SCORES).select("decade", "w1", "w2", "npmi")
+        selected = scoring.select_collocations(scoring.relative_scores(scores), args.min_npmi, args.rel_min_npmi)
+    else:
+        if args.format == "tables":
+            rows = coll.clean_rows(spark, args.input)
+        else:
+            read = ngram_lines.read_ngram_text if args.format == "text" else ngram_lines.read_ngram_sequencefile
+            stop = stopwords.load_stopwords(stopwords.read_stopword_file(spark, args.stopwords, "any"))
+            rows = filters.clean_bigrams(ngram_lines.ingest_ngram_lines(read(spark, args.input)), stop)
+        rows = rows.withColumn("decade", period_of("year", args.period_years))
+        selected = coll.collocations_of(rows, ["decade"], args.min_npmi, args.rel_min_npmi)
     write_ranked_lines(ranking.sort_collocations(selected), args.out)
     return 0
 

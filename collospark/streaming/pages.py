@@ -59,8 +59,7 @@ def scan_window_counts(pages: DataFrame, window: str = "1 hour",
                        watermark: str = "2 days") -> DataFrame:
     """Deliveries and tokens per hour of scan time.
 
-    The watermark on scanned_at lets each hour's row be emitted once it can
-    no longer change and bounds the state; deliveries later than the
+    The watermark on scanned_at bounds the state; deliveries later than the
     watermark are dropped by design.
     """
     return (pages.withWatermark("scanned_at", watermark)
@@ -72,7 +71,23 @@ def scan_window_counts(pages: DataFrame, window: str = "1 hour",
 
 def start_scan_window_counts(pages: DataFrame, path: str, checkpoint: str,
                              available_now: bool = True, **kw) -> StreamingQuery:
-    return _start(scan_window_counts(pages, **kw), path, checkpoint, available_now)
+    """Append the new counts of every hour that a batch changed, the newest hours included."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(path)
+
+    writer = (scan_window_counts(pages, **kw).writeStream.foreachBatch(write).outputMode("update")
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_scan_window_counts(spark: SparkSession, path: str) -> DataFrame:
+    """(window_start, window_end, pages, tokens): the latest counts of each hour.
+
+    Counts only grow, so the largest are the latest, and a batch written twice
+    after a restart changes nothing.
+    """
+    return (spark.read.parquet(path).groupBy("window_start", "window_end")
+            .agg(F.max("pages").alias("pages"), F.max("tokens").alias("tokens")))
 
 
 # ---------------------------------------------------------------- first delivery per page

@@ -199,9 +199,8 @@ def test_scan_window_counts_by_hand(spark, tmp_path):
     src, out, ck = (str(tmp_path / x) for x in ("src", "out", "ck"))
     spark.createDataFrame(rows, schema).write.parquet(src)
     page_jobs.start_scan_window_counts(page_jobs.page_stream(spark, src), out, ck).awaitTermination()
-    # A later batch moves the watermark past every window so all of them are emitted.
-    spark.createDataFrame([(5, 1, 5, t + dt.timedelta(days=5), t, "z")], schema).write.mode("append").parquet(src)
+    # The restarted stream adds to an hour that it has already written.
+    spark.createDataFrame([(5, 1, 5, t + dt.timedelta(hours=1), t, "z")], schema).write.mode("append").parquet(src)
     page_jobs.start_scan_window_counts(page_jobs.page_stream(spark, src), out, ck).awaitTermination()
-    page_jobs.start_scan_window_counts(page_jobs.page_stream(spark, src), out, ck).awaitTermination()
-    got = {(r.window_start.hour, r.pages, r.tokens) for r in spark.read.parquet(out).collect()}
-    assert {(10, 2, 4), (11, 1, 2), (15, 1, 0)} <= got
+    got = sorted((r.window_start.hour, r.pages, r.tokens) for r in page_jobs.read_scan_window_counts(spark, out).collect())
+    assert got == [(10, 2, 4), (11, 2, 3), (15, 1, 0)]
