@@ -8,9 +8,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collospark.session import cut_lineage
+
 HEAVY_COUNTERS = 4000
-# Summaries are merged in two levels: first within buckets of tasks, then per
-# decade, so no merge sees more than MERGE_FANIN * counters rows.
+# Summaries are merged in as many levels as the number of tasks needs, so no
+# merge sees more than MERGE_FANIN * counters rows.
 MERGE_FANIN = 64
 
 
@@ -69,7 +71,11 @@ def heavy_pairs(rows: DataFrame, counters: int = HEAVY_COUNTERS) -> DataFrame:
         return _reduce(part, k)
 
     local = rows.select("decade", "w1", "w2", F.col("occurrences").cast("long")).mapInPandas(fold, schema)
-    bucketed = local.withColumn("_bucket", F.pmod(F.spark_partition_id(), F.lit(MERGE_FANIN)))
-    partial = bucketed.groupBy("decade", "_bucket").applyInPandas(
-        lambda part: merge(part.drop(columns=["_bucket"])), schema)
-    return partial.groupBy("decade").applyInPandas(merge, schema)
+    summaries = cut_lineage(local.withColumn("_task", F.spark_partition_id()))
+    last = summaries.agg(F.max("_task")).first()[0] or 0
+    while last >= MERGE_FANIN:
+        last //= MERGE_FANIN
+        summaries = (summaries.withColumn("_task", F.floor(F.col("_task") / MERGE_FANIN).cast("int"))
+                     .groupBy("decade", "_task")
+                     .applyInPandas(lambda part: merge(part).assign(_task=part["_task"].iloc[0]), schema + ", _task int"))
+    return summaries.drop("_task").groupBy("decade").applyInPandas(merge, schema)

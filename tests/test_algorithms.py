@@ -141,6 +141,16 @@ def test_heavy_pairs_with_few_counters(spark):
         assert got.get(k, 0) <= c and c - got.get(k, 0) <= n / 51
 
 
+def test_heavy_pairs_merge_in_levels(spark, monkeypatch):
+    from collospark.operators import approx
+    monkeypatch.setattr(approx, "MERGE_FANIN", 3)
+    # Made-up counts over 20 tasks: one heavy pair in each task among light ones.
+    rows = [(1990, "red", "wine", 50) for _ in range(20)] + [(1990, "w", str(i), 1) for i in range(400)]
+    df = spark.createDataFrame(rows, "decade int, w1 string, w2 string, occurrences long").repartition(20)
+    got = {(r.w1, r.w2): r.c for r in approx.heavy_pairs(df, counters=10).collect()}
+    assert 1000 - 1400 / 11 <= got["red", "wine"] <= 1000 and len(got) <= 10
+
+
 def test_quantiles_rank_rule(spark, exact):
     _, scored = exact
     values = collections.defaultdict(list)
