@@ -7,6 +7,10 @@ and only anchors that occur at least twice are looked at.  A shard's distinct
 segments build one suffix automaton with occurrence counts.  Streaming the
 segments through it gives the longest match at each word; wherever that
 reaches the length and the matched words occur twice, the window is repeated.
+
+A phrase that very many texts hold in different surroundings is the anchor of
+more segments than one automaton should take.  The windows of such an anchor
+are counted one by one instead, spread over all tasks by their own hashes.
 """
 
 from __future__ import annotations
@@ -174,6 +178,42 @@ def _match_shard(length: int):
     return run
 
 
+def _single_windows(length: int):
+    """(anchor, segment, times, first, window): every window of each segment, by its hash."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("words")
+            size = lists.value_lengths().to_numpy().astype(np.int64)
+            windows = size - length + 1
+            owner = np.repeat(np.arange(len(size)), windows)
+            first = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+            start = np.repeat(np.cumsum(size) - size, windows) + first
+            found = run_hashes(lists.flatten().to_numpy().view(np.uint64), start, start + length).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(owner)) for c in ("anchor", "segment", "times")), pa.array(first), pa.array(found)],
+                ["anchor", "segment", "times", "first", "window"])
+    return run
+
+
+def crowded_anchors(segments: DataFrame, most_words: int) -> DataFrame:
+    """(anchor): anchors whose distinct segments hold more than ``most_words`` words."""
+    return segments.groupBy("anchor").agg(F.sum(F.size("words")).alias("n")).where(F.col("n") > most_words).select("anchor")
+
+
+def repeated_windows(segments: DataFrame, length: int, words_per_shard: int = WORDS_PER_SHARD) -> DataFrame:
+    """(anchor, segment, first, last): the repeated windows of distinct segments (anchor, segment, times, words)."""
+    # at most one such anchor for each words_per_shard words
+    crowded = F.broadcast(cut_lineage(crowded_anchors(segments, words_per_shard)))
+    others = segments.join(crowded, "anchor", "left_anti")
+    shards = tables.count_parts(others.agg(F.sum(F.size("words"))).first()[0], words_per_shard)
+    matched = (others.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).repartition(shards, "shard").groupBy("shard")
+               .applyInArrow(_match_shard(length), "anchor long, segment long, first long, last long"))
+    windows = (segments.join(crowded, "anchor", "left_semi").select("anchor", "segment", "times", "words")
+               .mapInArrow(_single_windows(length), "anchor long, segment long, times long, first long, window long"))
+    often = windows.groupBy("window").agg(F.sum("times").alias("n")).where("n > 1").select("window")
+    return matched.unionByName(windows.join(often, "window").select("anchor", "segment", "first", F.col("first").alias("last")))
+
+
 def _remove(length: int, with_text: bool):
     """Drop the words of each text that its repeated windows cover."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,9 +266,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, with_text: b
     texts = rows.select("row", "text").join(wanted, "row").dropDuplicates(["row"])
     segments = cut_lineage(texts.select("text", "wanted").mapInArrow(
         _segment_words(length), "anchor long, segment long, times long, words array<long>"))
-    shards = tables.count_parts(segments.agg(F.sum(F.size("words"))).first()[0], WORDS_PER_SHARD)
-    repeated = (segments.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).repartition(shards, "shard").groupBy("shard")
-                .applyInArrow(_match_shard(length), "anchor long, segment long, first long, last long"))
+    repeated = repeated_windows(segments, length)
     spans = (found.join(repeated, ["anchor", "segment"])
              .groupBy("row").agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("first"),
                                                          (F.col("start") + F.col("last")).alias("last"))).alias("spans")))
