@@ -22,12 +22,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark.llm import tables
+from collospark.llm.jaccard import PAIRS_PER_POSTING, WORTH_REPEATING, untried_pairs
+from collospark.llm.tokens import mix
 from collospark.session import cut_lineage
 
 PHASES = 4096                # the random functions repeat after so many positions
 SAMPLES = 64                 # sampled positions per scale
 CHARS_PER_WALK = 12_000_000  # characters that walk side by side
-BANDS, BAND_SAMPLES = 16, 4
+#: Bands of a scale, and the samples that make one.  A pair that just reaches LIKENESS misses all bands of one scale
+#: in about 1 of 300 cases; unrelated texts seldom agree in one.
+BANDS, BAND_SAMPLES = 48, 7
 LIKENESS = 0.75
 PAST_END = 0
 
@@ -44,7 +48,14 @@ def _shared_random() -> tuple[np.ndarray, np.ndarray]:
     return stay[:PHASES].ravel(), np.sort(draw.random(SAMPLES))
 
 
+def _shared_bands() -> tuple[np.ndarray, np.ndarray]:
+    """(order, value): the order in which each band takes the samples; a random number for each (sample, character)."""
+    draw = np.random.default_rng(7)
+    return np.stack([draw.permutation(SAMPLES) for _ in range(BANDS)]), draw.integers(0, 1 << 63, size=(SAMPLES, 256), dtype=np.uint64)
+
+
 STAY, SAMPLE = _shared_random()
+BAND_ORDER, BAND_VALUE = _shared_bands()
 
 
 def code_points(text: str) -> np.ndarray:
@@ -174,28 +185,63 @@ def _likeness_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(likeness(one, two))], ["a", "b", "likeness"])
 
 
+def band_keys(prints: np.ndarray) -> np.ndarray:
+    """One row of 2 * BANDS keys per fingerprint; a band is the first samples in its order that are not past the end."""
+    keys = np.empty((len(prints), 2 * BANDS), dtype=np.uint64)
+    for half in (0, 1):
+        shown = prints[:, 1 + half * SAMPLES:1 + (half + 1) * SAMPLES]
+        held = shown != PAST_END
+        value = np.where(held, BAND_VALUE[np.arange(SAMPLES), shown], np.uint64(0))
+        scale = prints[:, 0].astype(np.uint64) + np.uint64(half)
+        for band, order in enumerate(BAND_ORDER):
+            first = np.cumsum(held[:, order], axis=1) <= BAND_SAMPLES
+            total = np.where(first, value[:, order], np.uint64(0)).sum(axis=1, dtype=np.uint64)
+            keys[:, half * BANDS + band] = mix(total ^ mix(scale * np.uint64(BANDS) + np.uint64(band + 1)))
+    return keys
+
+
+def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        prints = np.frombuffer(b"".join(batch.column("fingerprint").to_pylist()), np.uint8).reshape(-1, 1 + 2 * SAMPLES)
+        ids = np.repeat(batch.column("doc_id").to_numpy(), 2 * BANDS)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(band_keys(prints).ravel().view(np.int64))], ["id", "token"])
+
+
 def similar_texts(docs: DataFrame, least: float = LIKENESS) -> DataFrame:
     """(a, b, likeness): pairs of distinct fingerprints that agree in at least ``least`` of their samples.
 
-    a and b are the smallest doc_ids with those fingerprints.  Each band takes
-    a few sampled positions; texts that agree in a whole band are compared
-    with the smallest document of the band, so a group of copies gives as many
-    pairs as it has members.
+    a and b are the smallest doc_ids with those fingerprints.  The pairs
+    connect the same groups of texts as all such pairs would, but a large
+    group of copies does not give every pair of its members: texts that agree
+    in a whole band are first compared with one leader, then all those that
+    are still in different groups with each other.
     """
     prints = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(_fingerprints, "doc_id long, fingerprint binary")
-    kept = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
-    picks = np.random.default_rng(7).integers(0, SAMPLES, size=(BANDS, BAND_SAMPLES))
-    bands = [F.concat(F.lit(f"{b}:{half}:"), F.hex(F.substring("fingerprint", 1, 1)) if not half else
-                      F.lpad(F.hex(F.conv(F.hex(F.substring("fingerprint", 1, 1)), 16, 10).cast("int") + 1), 2, "0"),
-                      *(F.hex(F.substring("fingerprint", int(2 + half * SAMPLES + i), 1)) for i in pick))
-             for half in (0, 1) for b, pick in enumerate(picks)]
-    keyed = kept.select("doc_id", F.explode(F.array(*bands)).alias("band"))
-    keyed = keyed.withColumn("band", F.regexp_replace("band", "^([0-9]+):[01]:", "$1:"))
-    leaders = keyed.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
-    pairs = keyed.join(leaders, "band").where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    kept = cut_lineage(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")))
     named = lambda i: kept.select(F.col("doc_id").alias(i), F.col("fingerprint").alias(f"f{i}"))
-    return (pairs.join(named("a"), "a").join(named("b"), "b")
-            .mapInArrow(_likeness_of_pairs, "a long, b long, likeness double").where(F.col("likeness") >= least))
+    alike = lambda pairs: cut_lineage(pairs.distinct().join(named("a"), "a").join(named("b"), "b").mapInArrow(
+        _likeness_of_pairs, "a long, b long, likeness double").where(F.col("likeness") >= least))
+    keyed = kept.select("doc_id", "fingerprint").mapInArrow(_bands, "id long, token long")
+    met = keyed.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
+    postings = cut_lineage(keyed.join(met, "token"))
+    labels = docs.sparkSession.createDataFrame([], "id long, component long")
+    links = docs.sparkSession.createDataFrame([], "a long, b long, likeness double")
+    size, before, turn = postings.count(), float("inf"), 0
+    while True:
+        placed = cut_lineage(postings.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
+        untried = untried_pairs(placed)
+        if untried <= PAIRS_PER_POSTING * size or untried > (1 - WORTH_REPEATING) * before:
+            break
+        before, turn = untried, turn + 1
+        draw = F.xxhash64("id", F.lit(turn))
+        leaders = (placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                               F.min_by("id", draw).alias("leader"), F.min_by("component", draw).alias("led"))
+                   .where("low < high"))
+        links = links.unionByName(alike(placed.join(leaders, "token").where("component <> led")
+                                        .select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))))
+        labels = cut_lineage(tables.components(links, "a", "b"))
+    one, two = (placed.select("token", F.col("id").alias(i), F.col("component").alias(f"c{i}")) for i in ("a", "b"))
+    return links.unionByName(alike(one.join(two, "token").where("a < b and ca <> cb").select("a", "b")))
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:

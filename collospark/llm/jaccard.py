@@ -188,7 +188,7 @@ def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
             .where(100 * both >= PERCENT * (F.col("na") + F.col("nb") - both)).select("a", "b"))
 
 
-def _untried_pairs(placed: DataFrame) -> float:
+def untried_pairs(placed: DataFrame) -> float:
     """How many pairs of postings have one token and different components."""
     sizes = placed.groupBy("token", "component").agg(F.count("*").cast("double").alias("n"))
     each = sizes.groupBy("token").agg(((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"))
@@ -209,7 +209,7 @@ def link_members(members: DataFrame) -> DataFrame:
     postings, before, turn = prefixes.count(), float("inf"), 0
     while True:
         placed = cut_lineage(prefixes.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")))
-        untried = _untried_pairs(placed)
+        untried = untried_pairs(placed)
         if untried <= PAIRS_PER_POSTING * postings or untried > (1 - WORTH_REPEATING) * before:
             break
         before, turn = untried, turn + 1
