@@ -17,8 +17,9 @@ from collospark.llm import tables
 from collospark.session import cut_lineage
 
 LEAST_SIZE = 12
-#: The candidate in a word: letters, digits and the marks of base64 and URLs, then closing marks.
-CANDIDATE = r"([A-Za-z0-9+/_-]{12,}=*)[\"'),.;:\]}>]*$"
+#: Candidates in a word: web tokens of several parts, or letters, digits and the marks of base64 and URLs.
+#: An equals sign belongs to a candidate only if no value follows it.
+CANDIDATE = r"(eyJ[A-Za-z0-9_-]{9,}(?:\.+[A-Za-z0-9_-]+){1,4}|[A-Za-z0-9+/_-]{12,}(?:=+(?![\"']?[A-Za-z0-9+/_=-]))?)"
 NAMES = r"(?i)(passw|pwd|secret|token|api.?key|access.?key|auth|credential|private)"
 PLACEHOLDER = r"(?i)(example|sample|dummy|placeholder|changeme|xxxx|your[_-])"
 TEST_PATH = r"(?i)(test|example|sample|fixture|mock|docs?/)"
@@ -33,13 +34,16 @@ REDACTED = "[secret]"
 def find_candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """(doc_id, path, before, secret): every candidate of every text with what precedes it."""
     words = F.split(F.col("text").cast("string"), r"\s+")
-    around = lambda w, i: F.when((F.length(w) >= LEAST_SIZE) & w.rlike("[0-9]|^A[KS]IA[A-Z]{16}"), F.struct(
-        w.alias("word"), F.when(i > 1, words[i - 2]).alias("second"), F.when(i > 0, words[i - 1]).alias("first")))
+    around = lambda w, i: F.when((F.length(w) >= LEAST_SIZE) & w.rlike("[0-9]|A[KS]IA[A-Z]{16}"), F.struct(
+        w.alias("word"), F.concat_ws(" ", F.when(i > 1, words[i - 2]), F.when(i > 0, words[i - 1]), F.lit("")).alias("ahead")))
     hits = F.filter(F.transform(words, around), lambda h: h.isNotNull())
     found = docs.select("doc_id", F.col(path).cast("string").alias("path"), F.explode(hits).alias("hit"))
-    secret = F.regexp_extract("hit.word", CANDIDATE, 1)
-    return (found.withColumn("secret", secret).where(F.length("secret") >= LEAST_SIZE)
-            .select("doc_id", "path", "secret", F.concat_ws(" ", "hit.second", "hit.first", F.expr("substring_index(hit.word, secret, 1)")).alias("before")))
+    parts = [F.regexp_extract_all("hit.word", F.lit(f"(.*?){CANDIDATE}"), F.lit(group)) for group in (1, 2)]
+    found = found.select("doc_id", "path", "hit.ahead", parts[0].alias("gaps"), parts[1].alias("secrets"))
+    # what precedes a candidate: the words ahead or the candidate before it, and the marks between
+    each = F.transform("secrets", lambda s, i: F.struct(
+        s.alias("secret"), F.concat(F.when(i > 0, F.col("secrets")[i - 1]).otherwise(F.col("ahead")), F.col("gaps")[i]).alias("before")))
+    return found.select("doc_id", "path", F.explode(each).alias("hit")).select("doc_id", "path", "hit.secret", "hit.before")
 
 
 def corpus_words(docs: DataFrame) -> DataFrame:
