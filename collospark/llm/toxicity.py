@@ -45,6 +45,8 @@ LETTER = np.zeros(256, dtype=bool)
 LETTER[[*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
 MARK = np.zeros(256, dtype=bool)
 MARK[0x21:0x80] = ~LETTER[0x21:0x80]
+READABLE = LETTER.copy()     # letters and the marks that can stand for one
+READABLE[[ord(c) for c in STANDS_FOR]] = True
 # character classes of the model: 0 for anything between words, 1-26 for a-z, 27 for other letters
 SYMBOL = np.where(LETTER, 27, 0)
 SYMBOL[ord("a"):ord("z") + 1] = np.arange(1, 27)
@@ -80,9 +82,10 @@ def character_costs(docs: DataFrame) -> np.ndarray:
 def restore(word: str, costs: np.ndarray) -> str:
     """The likeliest plain spelling of a disguised word."""
     word = re.sub(r"(.)\1{2,}", r"\1\1", word)      # longer runs hold no more choices
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # a spelling is a chain of (the spelling before, its last letter), so that long runs cost no copies
+    best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for char in word:
-        after: dict[tuple[int, int], tuple[float, str]] = {}
+        after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
 
         def offer(state, cost, text):
             if state not in after or cost < after[state][0]:
@@ -91,16 +94,20 @@ def restore(word: str, costs: np.ndarray) -> str:
         for (a, b), (cost, text) in best.items():
             if char.isalpha():
                 c = ord(char) - 96 if "a" <= char <= "z" else 27
-                offer((b, c), cost + costs[a, b, c], text + char)
-                if text.endswith(char):
+                offer((b, c), cost + costs[a, b, c], (text, char))
+                if text and text[1] == char:
                     offer((a, b), cost + REPEAT_COST, text)
             else:
                 for letter in STANDS_FOR.get(char, ""):
                     c = ord(letter) - 96
-                    offer((b, c), cost + SWAP_COST + costs[a, b, c], text + letter)
+                    offer((b, c), cost + SWAP_COST + costs[a, b, c], (text, letter))
                 offer((a, b), cost + DROP_COST, text)
         best = after
-    return min((cost + costs[a, b, 0], text) for (a, b), (cost, text) in best.items())[1]
+    (_, text), letters = best[min(best, key=lambda state: best[state][0] + costs[state[0], state[1], 0])], []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -131,13 +138,20 @@ def word_features(texts: pa.Array, costs: np.ndarray, known: dict[str, str]) ->
     run = np.zeros(len(data) + 1, dtype=np.int64)
     run[3:] = np.cumsum((data[2:] == data[1:-1]) & (data[1:-1] == data[:-2]) & letter[2:]) if len(data) > 2 else 0
     odd = (last > first) & ((marks[last] > marks[starts]) | (run[last] > run[np.minimum(first + 2, last)]))
+    # marks after the last letter may be letters as well as punctuation, so such a word is read both with and without them
+    reach = np.maximum.accumulate(np.where(READABLE[data], place, -1))[ends - 1] + 1
+    longer = (last > first) & (reach > last)
     single = (last - first == 1) & (ends - starts == 1)
     disguised = [(int(owner[i]), data[starts[i]:last[i]].tobytes().decode("utf-8", "ignore")) for i in np.flatnonzero(odd)]
+    disguised += [(int(owner[i]), data[starts[i]:reach[i]].tobytes().decode("utf-8", "ignore")) for i in np.flatnonzero(longer)]
     # letters parted by spaces: runs of three or more one-letter words of one text
-    edge = np.flatnonzero(np.diff(np.concatenate([[0], single.astype(np.int8), [0]])))
-    for a, b in zip(edge[::2].tolist(), edge[1::2].tolist()):
-        if b - a > 2 and owner[a] == owner[b - 1]:
-            disguised.append((int(owner[a]), data[starts[a:b]].tobytes().decode("latin-1")))
+    # they are read once without and once with the single marks between them that can stand for letters
+    marked = (ends - starts == 1) & READABLE[data[starts]]
+    for joined in (single, marked):
+        edge = np.flatnonzero(np.diff(np.concatenate([[0], joined.astype(np.int8), [0]])))
+        for a, b in zip(edge[::2].tolist(), edge[1::2].tolist()):
+            if b - a > 2 and owner[a] == owner[b - 1] and single[a:b].any() and (joined is single or not single[a:b].all()):
+                disguised.append((int(owner[a]), data[starts[a:b]].tobytes().decode("latin-1")))
     for _, word in disguised:
         if word not in known:
             known[word] = restore(word, costs)
