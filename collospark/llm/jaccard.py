@@ -95,11 +95,14 @@ def _shingle_parts(parts: int):
                 ids = run_hashes(tokens, bounds[:-1], bounds[1:])
                 for i, set_id in enumerate(ids.tolist()):
                     if set_id not in sets and bounds[i] < bounds[i + 1]:
+                        if len(sets) == MOST_SETS:
+                            yield send(np.concatenate(found), np.concatenate(owners), np.array(list(sets), dtype=np.uint64))
+                            found, owners, sets, held = [], [], {}, 0
                         found.append(tokens[bounds[i]:bounds[i + 1]])
                         owners.append(np.full(len(found[-1]), len(sets), dtype=np.int64))
                         sets[set_id] = None
                         held += len(found[-1])
-                if held >= TOKENS_PER_PART // 3 or len(sets) >= MOST_SETS:
+                if held >= TOKENS_PER_PART // 3:
                     yield send(np.concatenate(found), np.concatenate(owners), np.array(list(sets), dtype=np.uint64))
                     found, owners, sets, held = [], [], {}, 0
         if held:
