@@ -110,9 +110,12 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """docs with every secret in the text replaced by a mark; no row is dropped."""
-    found = find_secrets(docs).groupBy("doc_id").agg(F.array_sort(F.collect_set("secret"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets"))
+    # rows are told apart by a key of their own, as a doc_id may be missing
+    docs = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = find_secrets(docs.withColumn("doc_id", F.col("_row"))).groupBy(F.col("doc_id").alias("_row")).agg(
+        F.array_sort(F.collect_set("secret"), lambda a, b: F.length(b) - F.length(a)).alias("_secrets"))
     clean = F.aggregate(F.coalesce("_secrets", F.array().cast("array<string>")), F.col("text"), lambda t, s: F.replace(t, s, F.lit(REDACTED)))
-    return docs.join(found, "doc_id", "left").withColumn("text", clean).select(*docs.columns)
+    return docs.join(found, "_row", "left").withColumn("text", clean).select(*docs.drop("_row").columns)
 
 
 def document_secrets(spark: SparkSession, base: str) -> DataFrame:
