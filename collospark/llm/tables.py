@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark.operators.graph import connected_components
+from collospark.session import require_checkpoint_dir
 from collospark.sources.catalog import table_path
 
 #: Text bytes that one task of a text job should hold; decides how many parts a job is cut into.
@@ -21,6 +24,18 @@ def count_parts(total: float | None, per_part: float, least: int = 1) -> int:
     return max(least, int((total or 0) // per_part) + 1)
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """rows, written once as Parquet in a new folder beside the checkpoints and read back from there."""
+    path = f"{require_checkpoint_dir(rows.sparkSession).rstrip('/')}/rows-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def sound_vector(vector: Column) -> Column:
+    """True for a vector without null, infinite or undefined components; null for a null vector."""
+    return F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+
+
 def word_count(text: Column) -> Column:
     """Number of words parted by ASCII white space; null for null."""
     spaced = F.trim(F.translate(text, "\t\n\x0b\x0c\r", "     "))
