@@ -64,7 +64,7 @@ def mix(rows: DataFrame, weights: DataFrame, epochs: float = EPOCHS, seed: int =
            .groupBy("_source", "source_size", "target", "whole", "rest")
            .agg(F.min(F.when(F.col("upto") > F.col("rest"), F.col("_bin"))).alias("cut"),
                 F.max(F.when(F.col("upto") <= F.col("rest"), F.col("upto"))).alias("gone")))
-    placed = rows.join(cut, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    placed = rows.join(F.broadcast(cut), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")   # one row per source
     cut_bin = F.coalesce("cut", F.lit(BINS))
     sure = placed.where(F.col("_bin") != cut_bin).withColumn("part", F.when(F.col("_bin") < cut_bin, F.col("size")).otherwise(0))
     before = Window.partitionBy("source").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
@@ -94,8 +94,8 @@ def mixed_documents(docs: DataFrame, epochs: float = EPOCHS) -> DataFrame:
 
     Rows without words belong to no mix and appear once.
     """
-    names = docs.columns
-    rows = measured(docs)
+    # columns of the same names as those of the mix stay apart in here
+    rows = measured(docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("_document")))
     found = mix(rows, cycle_weights(docs), epochs)
     first = F.array_join(F.slice(F.split(F.col("text"), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"), 1, F.col("part").cast("int")), "")
     copies = F.when(F.col("size") == 0, 1).otherwise(F.col("whole") + F.when(F.col("part") > 0, 1).otherwise(0))
@@ -103,7 +103,7 @@ def mixed_documents(docs: DataFrame, epochs: float = EPOCHS) -> DataFrame:
             .where("_copy > 0")
             .withColumn("text", F.when((F.col("_copy") > F.col("whole")) & (F.col("part") < F.col("size")), first)
                         .otherwise(F.col("text")))
-            .select(*names))
+            .select(*(F.col("text") if name == "text" else F.col("_document")[name].alias(name) for name in docs.columns)))
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
