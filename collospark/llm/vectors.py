@@ -4,8 +4,8 @@ Vectors are compared within their label.  A label's vectors are cut into
 shards of bounded size; each shard gets a graph in which every vector points
 to a diverse set of near ones, with sparser layers on top for the descent.
 All vectors of the label query every shard.  Beams are widened until a sample
-of the queries finds all that a full comparison finds, and further for single
-queries whose beam is full of links.  Every link is verified by its cosine in
+of queries, with made ones that surely have links, finds what a full comparison
+finds; single queries whose beam is full of links are compared with all.  Every link is verified by its cosine in
 double precision.
 """
 
@@ -135,11 +135,18 @@ class SmallWorld:
 def linked_pairs(index: SmallWorld, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """(query, vector) of every pair found with a cosine of at least ``least``."""
     n = len(index.vectors)
-    sample = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    truth = (queries[sample] @ index.vectors.T >= least).sum()
+    sample = queries[np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)]
+    # vectors of the shard, moved almost as far as a link reaches: links to find even where queries have none
+    held = index.vectors[np.linspace(0, n - 1, min(AUDITED, n)).astype(int)]
+    aside = np.random.default_rng(2).normal(size=held.shape).astype(np.float32)
+    aside -= np.einsum("nd,nd->n", aside, held)[:, None] * held
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    cosine = least + (1 - least) / 10
+    sample = np.concatenate([sample, held * cosine + aside * (1 - cosine ** 2) ** 0.5]).astype(np.float32)
+    truth = (sample @ index.vectors.T >= least).sum()
     width = FIRST_BEAM
     while width < n:
-        ids, near = index.search(queries[sample], width)
+        ids, near = index.search(sample, width)
         if ((near >= least) & (ids >= 0)).sum() >= RECALL * truth:
             break
         width *= 2
@@ -150,7 +157,7 @@ def linked_pairs(index: SmallWorld, queries: np.ndarray, least: float) -> tuple[
 
 
 def _block_pairs(index: SmallWorld, queries: np.ndarray, left: np.ndarray, least: float, width: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The links of some queries; those whose beam is half full of links get a wider one."""
+    """The links of some queries; those whose beam is half full of links are compared with the whole shard."""
     n, pairs = len(index.vectors), []
     while len(left):
         if width >= n:      # a beam that wide reads the whole shard
@@ -161,7 +168,7 @@ def _block_pairs(index: SmallWorld, queries: np.ndarray, left: np.ndarray, least
         full = near[:, width // 2] >= least - MARGIN          # there may be more links than the beam holds
         query, place = np.nonzero((near >= least - MARGIN) & (ids >= 0) & ~full[:, None])
         pairs.append((left[query], ids[query, place]))
-        left, width = left[full], width * 8
+        left, width = left[full], n
     return pairs
 
 
