@@ -3,7 +3,7 @@
 Rows are placed on a line by a hash of their text, so equal texts lie
 together.  A size-weighted sample of these places gives splitters that cut the
 line into many small ranges of near-equal size; a range that turns out
-overfull - one text that fills much of the table - is subdivided by document.
+overfull is subdivided by text, and a text that alone outgrows a shard by document.
 Each shard takes a run of consecutive ranges.
 """
 
@@ -41,8 +41,13 @@ def assign_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     fair = max(total / ranges, 1.0)
     overfull = (rows.groupBy("_range").agg(F.sum("size").alias("_held"))
                 .select("_range", F.when(F.col("_held") > 3 * fair, F.ceil(F.col("_held") / fair)).otherwise(1).alias("_parts")))
-    rows = (rows.join(F.broadcast(overfull), "_range")   # one row per range
-            .withColumn("_part", F.col("_spread") % F.col("_parts")).drop("_parts"))
+    rows = rows.join(F.broadcast(overfull), "_range")   # one row per range
+    # rows of one place part only where they outgrow a shard; there are fewer such places than shards
+    split = (rows.where("_parts > 1").groupBy("place").agg(F.sum("size").alias("_held"))
+             .where(F.col("_held") > total / shards).select("place", F.lit(True).alias("_split")))
+    rows = (rows.join(F.broadcast(split), "place", "left")
+            .withColumn("_part", F.pmod(F.when(F.col("_split"), F.col("_spread")).otherwise(F.xxhash64("place")), F.col("_parts")))
+            .drop("_parts", "_split"))
     before = Window.orderBy("_range", "_part").rowsBetween(Window.unboundedPreceding, -1)
     within = Window.partitionBy("shard").orderBy("_range", "_part").rowsBetween(Window.unboundedPreceding, -1)
     middle = F.coalesce(F.sum("_held").over(before), F.lit(0)) + F.col("_held") / 2
