@@ -51,3 +51,36 @@ def relative_npmi(score, total) -> Column:
              .when(s > 0, F.lit(float("inf")))
              .when(s < 0, F.lit(float("-inf")))
              .otherwise(F.lit(float("nan"))))
+
+
+def dice(c12, c1, c2) -> Column:
+    """2 c12 / (c1 + c2), from 0 to 1."""
+    return F.try_divide(2.0 * _col(c12), (_col(c1) + _col(c2)).cast("double"))
+
+
+def t_score(c12, c1, c2, n) -> Column:
+    """How many standard errors c12 lies above its expectation c1 c2 / n."""
+    c12 = _col(c12).cast("double")
+    return F.try_divide(c12 - _col(c1).cast("double") * _col(c2) / _col(n), F.sqrt(c12))
+
+
+def log_likelihood(o11, row, column, total) -> Column:
+    """Dunning's G2 of a two-by-two table, from one cell, its row's and column's sums and the table's total.
+
+    2 * sum of O ln(O / E) over the four cells, O observed and E expected if
+    rows and columns were independent; cells with O = 0 add 0.
+    """
+    o11, row, column, total = (_col(x).cast("double") for x in (o11, row, column, total))
+
+    def cell(observed, r, c):
+        return F.when(observed > 0, observed * F.log(observed * total / (r * c))).otherwise(0.0)
+
+    return 2.0 * (cell(o11, row, column) + cell(row - o11, row, total - column)
+                  + cell(column - o11, total - row, column) + cell(total - row - column + o11, total - row, total - column))
+
+
+def significant(value, digits: int = 12) -> Column:
+    """value rounded to so many significant digits: equal results of differently ordered sums become equal."""
+    v = _col(value)
+    scale = F.pow(F.lit(10.0), F.lit(digits - 1.0) - F.floor(F.log10(F.abs(v))))
+    return F.when(v == 0, 0.0).otherwise(F.round(v * scale) / scale)

@@ -113,3 +113,29 @@ def vocabulary_growth(rows: DataFrame) -> DataFrame:
     total = words.groupBy("decade").agg(F.count("*").alias("words"))
     return (total.join(new, "decade", "left")
             .select("decade", "words", F.coalesce("new_words", F.lit(0)).alias("new_words")))
+
+
+def company_drift(pairs: DataFrame, step: int = STEP) -> DataFrame:
+    """(decade, word, occurrences, prev_occurrences, overlap) for words counted in a decade and the one before.
+
+    ``pairs`` has (decade, w1, w2, c12).  A word's partners are the words that
+    follow it and, kept apart, those that precede it; a partner's share is its
+    part of the word's occurrences.  ``overlap`` sums the smaller of both
+    decades' shares over the partners that they have in common: 1 for the same
+    company, 0 for none in common.
+
+    Each pair meets its own count of the decade before, so the pairs of a very
+    common word are spread by their partners.
+    """
+    both = (pairs.select("decade", "w1", "w2", F.col("c12").alias("now"), F.lit(0).cast("bigint").alias("prev"))
+            .unionByName(pairs.select((F.col("decade") + step).cast("int").alias("decade"), "w1", "w2",
+                                      F.lit(0).cast("bigint").alias("now"), F.col("c12").alias("prev")))
+            .groupBy("decade", "w1", "w2").agg(F.sum("now").alias("now"), F.sum("prev").alias("prev")))
+    words = both.select("decade", F.explode(F.array("w1", "w2")).alias("word"), "now", "prev")
+    totals = (words.groupBy("decade", "word").agg(F.sum("now").alias("occurrences"), F.sum("prev").alias("prev_occurrences"))
+              .where((F.col("occurrences") > 0) & (F.col("prev_occurrences") > 0)))
+    shared = (words.where((F.col("now") > 0) & (F.col("prev") > 0)).join(totals, ["decade", "word"])
+              .groupBy("decade", "word")
+              .agg(F.sum(F.least(F.col("now") / F.col("occurrences"), F.col("prev") / F.col("prev_occurrences"))).alias("overlap")))
+    return totals.join(shared, ["decade", "word"], "left").select(
+        "decade", "word", "occurrences", "prev_occurrences", F.least(F.lit(1.0), F.coalesce("overlap", F.lit(0.0))).alias("overlap"))

@@ -9,15 +9,19 @@ L2-normalized.  One ALS run serves all decades at once because ids are
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collospark.functions.scores import pmi
-from collospark.operators.ranking import number_within
+from collospark.operators.ranking import number_within, top_within
 from collospark.session import require_checkpoint_dir
 
 RANK = 16
+NEIGHBOURS = 10
+WORDS_PER_BLOCK = 2048
 
 
 def _ids(words: DataFrame, name: str) -> DataFrame:
@@ -67,3 +71,41 @@ def similar_words(vectors: DataFrame, decade: int, word: str, k: int = 10) -> Da
     # The query side is the single row of the asked word.
     return (cands.join(F.broadcast(query), "decade").select("word", dot.alias("cosine"))
             .orderBy(F.col("cosine").desc(), "word").limit(k))
+
+
+def _nearest_in_block(k: int):
+    """The k nearest held words of every asking word in one block."""
+    def run(table: pa.Table) -> pa.Table:
+        asks = table.column("asks").to_numpy()
+        vectors = table.column("vector").combine_chunks().flatten().to_numpy().reshape(len(asks), -1)
+        asked, held = np.flatnonzero(asks), np.flatnonzero(~asks)
+        code = table.column("word").combine_chunks().dictionary_encode().indices.to_numpy()
+        cosine = vectors[asked] @ vectors[held].T
+        cosine[code[asked][:, None] == code[held][None, :]] = -2.0           # a word isn't its own neighbour
+        near = np.argpartition(-cosine, min(k, len(held)) - 1, axis=1)[:, :k] if len(held) else np.zeros((len(asked), 0), np.int64)
+        row, column = np.repeat(np.arange(len(asked)), near.shape[1]), near.ravel()
+        row, column = row[cosine[row, column] > -1.5], column[cosine[row, column] > -1.5]
+        return pa.table({"decade": table.column("decade").take(asked[row]), "word": table.column("word").take(asked[row]),
+                         "neighbour": table.column("word").take(held[column]), "cosine": cosine[row, column]})
+    return run
+
+
+def nearest_words(vectors: DataFrame, k: int = NEIGHBOURS, words_per_block: int = WORDS_PER_BLOCK) -> DataFrame:
+    """(decade, word, rank, neighbour, cosine): the k words of its decade nearest to each word, all if fewer.
+
+    ``vectors`` has one unit vector per (decade, word).  The words of a decade
+    are dealt into blocks of bounded size, and every block asks every other;
+    a meeting of two blocks is one matrix product that sends on k rows per
+    word.  The work grows with the vocabulary of a decade, not with its text,
+    and every list is exact.
+    """
+    blocks = vectors.groupBy("decade").agg(F.ceil(F.count("*") / words_per_block).cast("int").alias("blocks"))
+    placed = (vectors.join(F.broadcast(blocks), "decade")                    # one row per decade
+              .withColumn("own", F.pmod(F.xxhash64("word"), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    asks = placed.select("decade", "word", "vector", F.lit(True).alias("asks"), F.col("own").alias("a"), F.col("other").alias("b"))
+    holds = placed.select("decade", "word", "vector", F.lit(False).alias("asks"), F.col("other").alias("a"), F.col("own").alias("b"))
+    found = (asks.unionByName(holds).groupBy("decade", "a", "b")
+             .applyInArrow(_nearest_in_block(k), "decade int, word string, neighbour string, cosine double"))
+    order = [F.col("cosine").desc(), F.col("neighbour").asc()]
+    return top_within(found, ["decade", "word"], order, k).select("decade", "word", "rank", "neighbour", "cosine")

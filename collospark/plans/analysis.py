@@ -107,6 +107,17 @@ f AS (SELECT word, min(decade) AS first FROM w GROUP BY word)
 SELECT w.decade, count(*) AS words, count(*) FILTER (WHERE f.first = w.decade) AS new_words
 FROM w JOIN f USING (word) GROUP BY w.decade"""
 
+WORD_COMPANY_DRIFT_SQL = _S + """,
+d AS (SELECT decade, w1 AS word, 'after' AS side, w2 AS partner, c12 FROM stats
+      UNION ALL SELECT decade, w2, 'before', w1, c12 FROM stats),
+t AS (SELECT decade, word, CAST(sum(c12) AS BIGINT) AS total FROM d GROUP BY ALL HAVING sum(c12) > 0),
+o AS (SELECT a.decade, a.word, sum(least(a.c12 / ta.total, b.c12 / tb.total)) AS overlap
+      FROM d a JOIN d b ON b.decade = a.decade - 10 AND b.word = a.word AND b.side = a.side AND b.partner = a.partner
+      JOIN t ta ON ta.decade = a.decade AND ta.word = a.word JOIN t tb ON tb.decade = b.decade AND tb.word = b.word
+      GROUP BY ALL)
+SELECT t.decade, t.word, t.total AS occurrences, p.total AS prev_occurrences, coalesce(o.overlap, 0) AS overlap
+FROM t JOIN t p ON p.decade = t.decade - 10 AND p.word = t.word LEFT JOIN o ON o.decade = t.decade AND o.word = t.word"""
+
 
 def _kept_decades(rows: DataFrame) -> DataFrame:
     return rows.select("decade").distinct()
@@ -231,6 +242,11 @@ def vocabulary_growth(spark: SparkSession, base: str) -> DataFrame:
     return trends.vocabulary_growth(coll.clean_rows(spark, base))
 
 
+def word_company_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How much of the company a word keeps it had in the decade before."""
+    return trends.company_drift(pair_counts(coll.clean_rows(spark, base)))
+
+
 def format_report(spark: SparkSession, base: str) -> DataFrame:
     """The ten-per-decade report text, one row per decade."""
     return report_ops.format_report(coll.top10_report(spark, base))

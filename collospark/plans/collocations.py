@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collospark.functions.text import century_of
-from collospark.operators import counts, filters, ranking, scoring
+from collospark.functions.text import century_of, decade_of
+from collospark.operators import counts, filters, ranking, scoring, spelling
 from collospark.operators.counts import DECADE
+from collospark.session import cut_lineage
 from collospark.sources.ngram_lines import ingest_ngram_lines as ingest
 from collospark.sources.stages import write_ranked_lines
 from collospark.plans.ingest import (
@@ -190,6 +191,38 @@ ranked AS (
   FROM sel)
 SELECT * FROM ranked WHERE rank <= {REPORT_K}""")
 
+# Old words are matched with every way of reading some of their f as s by comparing letter by letter.
+LONG_S_COLLOCATIONS_SQL = ("WITH " + PARSED_LINES_CTE + "," + ENG_STOPWORDS_CTE + """,
+alpha AS (
+  SELECT CAST(year - (year % 10) AS INTEGER) AS decade, year >= 1820 AS modern, w1, w2, match_count AS c FROM typed
+  WHERE regexp_full_match(w1, '[a-zA-Z]+') AND regexp_full_match(w2, '[a-zA-Z]+')),
+words AS (SELECT w1 AS word, modern, c FROM alpha UNION ALL SELECT w2, modern, c FROM alpha),
+new AS (SELECT word, sum(c) AS total FROM words WHERE modern GROUP BY word),
+old AS (SELECT DISTINCT word FROM words WHERE NOT modern AND contains(word, 'f')),
+fits AS (
+  SELECT old.word, x.word AS repaired, x.total FROM old LEFT JOIN new own ON own.word = old.word
+  JOIN new x ON length(x.word) = length(old.word) AND x.word <> old.word AND x.total > coalesce(own.total, 0)
+   AND replace(x.word, 'f', 's') = replace(old.word, 'f', 's')
+   AND len(list_filter(range(1, length(old.word) + 1), lambda i: old.word[i] <> x.word[i] AND old.word[i] <> 'f')) = 0),
+fix AS (SELECT word, arg_min(repaired, (-total, repaired)) AS repaired FROM fits GROUP BY word),
+mended AS (
+  SELECT decade, CASE WHEN modern THEN w1 ELSE coalesce(a.repaired, w1) END AS w1,
+         CASE WHEN modern THEN w2 ELSE coalesce(b.repaired, w2) END AS w2, c,
+         CASE WHEN NOT modern AND (a.repaired IS NOT NULL OR b.repaired IS NOT NULL) THEN c ELSE 0 END AS r
+  FROM alpha LEFT JOIN fix a ON a.word = w1 LEFT JOIN fix b ON b.word = w2),
+pairs AS (
+  SELECT decade, w1, w2, CAST(sum(c) AS BIGINT) AS c12, CAST(sum(r) AS BIGINT) AS repaired FROM mended
+  WHERE w1 NOT IN (SELECT word FROM stop_eng) AND w2 NOT IN (SELECT word FROM stop_eng) GROUP BY ALL),
+stats AS (
+  SELECT *, CAST(sum(c12) OVER (PARTITION BY decade) AS BIGINT) AS n, CAST(sum(c12) OVER (PARTITION BY decade, w1) AS BIGINT) AS c1,
+         CAST(sum(c12) OVER (PARTITION BY decade, w2) AS BIGINT) AS c2 FROM pairs),
+scored AS (
+  SELECT *, (ln(c12) + ln(n) - ln(c1) - ln(c2)) / -ln(c12 / n) AS npmi FROM stats
+  WHERE c12 >= 2 AND NOT (c12 = c1 AND c12 = c2) AND c12 <> n AND CAST(c12 AS HUGEINT) * n <> CAST(c1 AS HUGEINT) * c2),
+tot AS (SELECT decade, sum(npmi) AS s FROM scored GROUP BY decade)
+SELECT decade, w1, w2, npmi, repaired FROM scored JOIN tot USING (decade)
+WHERE npmi >= 0.5 OR (CASE WHEN s <> 0 THEN npmi / s WHEN npmi > 0 THEN 'inf'::DOUBLE WHEN npmi < 0 THEN '-inf'::DOUBLE END) >= 0.001""")
+
 
 # ---------------------------------------------------------------- jobs
 
@@ -283,6 +316,16 @@ def collocations_by_century(spark: SparkSession, base: str) -> DataFrame:
     return collocations_of(rows, ["century"])
 
 
+def long_s_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The full run after old words whose long s was read as f got their s back."""
+    rows = filters.filter_alphabetic(typed_ngrams(spark, base)).withColumn("decade", decade_of("year"))
+    pairs = cut_lineage(counts.pair_counts(rows, count_col="match_count"))
+    mended = cut_lineage(filters.remove_stopwords(spelling.repair_pairs(pairs), english_stopwords(spark, base)))
+    chosen = scoring.collocations(counts.pair_statistics(mended.drop("repaired")), MIN_NPMI, REL_MIN_NPMI)
+    return (chosen.join(mended.select("decade", "w1", "w2", "repaired"), ["decade", "w1", "w2"])
+            .select("decade", "w1", "w2", "npmi", "repaired"))
+
+
 def sort_collocations(spark: SparkSession, base: str) -> DataFrame:
     """Every collocation numbered by strength within its decade."""
     return ranking.sort_collocations(extract_collocations(spark, base))

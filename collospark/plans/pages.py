@@ -9,6 +9,7 @@ from collospark.operators import filters
 from collospark.plans import collocations as coll
 from collospark.plans.ingest import english_stopwords
 from collospark.sources import pages as pages_src
+from collospark.session import cut_lineage
 from collospark.sources.catalog import read_table
 
 _PAGE_CTES = r"""
@@ -61,6 +62,20 @@ SELECT page_id, count(*) AS deliveries, count(DISTINCT text) AS distinct_texts,
        count(DISTINCT text) > 1 AS text_changed
 FROM book_pages GROUP BY page_id HAVING count(*) > 1"""
 
+COLLOCATION_CONCORDANCE_SQL = "WITH sel AS (" + coll.EXTRACT_COLLOCATIONS_SQL + r"""),
+latest AS (
+  SELECT page_id, arg_max(volume_id, (ingested_at, scanned_at, text)) AS volume_id,
+         arg_max(text, (ingested_at, scanned_at, text)) AS text
+  FROM book_pages GROUP BY page_id),
+toks AS (
+  SELECT page_id, l.volume_id, CAST(v.pub_year - (v.pub_year % 10) AS INTEGER) AS decade,
+         list_filter(regexp_split_to_array(text, '[ \t\r\n]+'), lambda x: x <> '') AS t
+  FROM latest l JOIN volumes v USING (volume_id) WHERE v.pub_year IS NOT NULL),
+places AS (SELECT *, unnest(range(1, len(t))) AS i FROM toks WHERE len(t) >= 2)
+SELECT p.page_id, CAST(i AS INTEGER) AS position, p.volume_id, p.decade, t[i] AS w1, t[i + 1] AS w2,
+       array_to_string(t[greatest(i - 5, 1):i - 1], ' ') AS left_context, array_to_string(t[i + 2:i + 6], ' ') AS right_context
+FROM places p JOIN sel s ON s.decade = p.decade AND s.w1 = t[i] AND s.w2 = t[i + 1]"""
+
 
 def clean_page_rows(bigrams: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Page 2-gram counts with their decade, ASCII words only, English stop words removed."""
@@ -83,3 +98,9 @@ def page_collocations(spark: SparkSession, base: str) -> DataFrame:
 def duplicate_page_scans(spark: SparkSession, base: str) -> DataFrame:
     """Pages delivered more than once, re-deliveries told apart from rescans."""
     return pages_src.duplicate_scans(read_table(spark, base, "book_pages"))
+
+
+def collocation_concordance(spark: SparkSession, base: str) -> DataFrame:
+    """Each place in the scanned pages where a collocation of the page's decade occurs, in its context."""
+    pages = pages_src.dated_pages(read_table(spark, base, "book_pages"), read_table(spark, base, "volumes"))
+    return pages_src.concordance(cut_lineage(pages.withColumn("decade", decade_of("year"))), coll.extract_collocations(spark, base))

@@ -41,17 +41,19 @@ def adjacent_pairs(df: DataFrame, text: str = "text", keep=()) -> DataFrame:
             .select(*keep, F.col("_p.0").alias("w1"), F.col("_p.1").alias("w2")))
 
 
+def dated_pages(pages: DataFrame, volumes: DataFrame) -> DataFrame:
+    """(page_id, volume_id, year, text): the latest delivery of each page whose volume has a publication year."""
+    years = volumes.where(F.col("pub_year").isNotNull()).select("volume_id", F.col("pub_year").alias("year"))
+    return latest_delivery(pages).join(years, "volume_id").select("page_id", "volume_id", "year", "text")
+
+
 def page_bigram_counts(pages: DataFrame, volumes: DataFrame) -> DataFrame:
     """(year, w1, w2, occurrences) from the latest delivery of each page.
 
     Pages without a volume or publication year are dropped.  The volume join
     runs on one row per page, before the text is cut into pairs.
     """
-    page = latest_delivery(pages)
-    dated = (page.join(volumes.where(F.col("pub_year").isNotNull())
-                       .select("volume_id", F.col("pub_year").alias("year")), "volume_id")
-             .select("year", "text"))
-    return (adjacent_pairs(dated, keep=["year"]).groupBy("year", "w1", "w2")
+    return (adjacent_pairs(dated_pages(pages, volumes).select("year", "text"), keep=["year"]).groupBy("year", "w1", "w2")
             .agg(F.count("*").alias("occurrences")))
 
 
@@ -77,3 +79,28 @@ def bigrams_from_text(docs: DataFrame, text: str = "text", period: str = "year")
     """
     return (adjacent_pairs(docs.select(period, text), text=text, keep=[period])
             .groupBy(period, "w1", "w2").agg(F.count("*").alias("occurrences")))
+
+
+def concordance(pages: DataFrame, pairs: DataFrame, context: int = 5) -> DataFrame:
+    """Every place where a page has one of ``pairs`` as neighbouring tokens, with the tokens around it.
+
+    ``pages`` has (page_id, volume_id, decade, text), one row per page, and
+    ``pairs`` (decade, w1, w2).  Returns page_id, position (of w1 among the
+    page's tokens, from 1), volume_id, decade, w1, w2, left_context and
+    right_context: up to ``context`` tokens each, joined by single spaces.
+
+    Places are matched as narrow rows without text; only the pages that have
+    any are read again for the words around them.
+    """
+    cut = pages.select("page_id", "volume_id", "decade", tokens("text").alias("_t"))
+    places = (cut.where(F.size("_t") >= 2)
+              .select("page_id", "decade", F.posexplode(F.slice("_t", 1, F.size("_t") - 1)).alias("_i", "w1"), "_t")
+              .select("page_id", "decade", (F.col("_i") + 1).alias("position"), "w1", F.get("_t", F.col("_i") + 1).alias("w2")))
+    found = (places.join(pairs.select("decade", "w1", "w2").distinct(), ["decade", "w1", "w2"], "left_semi")
+             .select("page_id", "position"))
+    at = F.col("position")
+    start = F.greatest(at - context, F.lit(1))
+    return (cut.join(found, "page_id")
+            .select("page_id", "position", "volume_id", "decade", F.get("_t", at - 1).alias("w1"), F.get("_t", at).alias("w2"),
+                    F.array_join(F.slice("_t", start, at - start), " ").alias("left_context"),
+                    F.array_join(F.slice("_t", at + 2, F.lit(context)), " ").alias("right_context")))

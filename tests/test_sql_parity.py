@@ -62,6 +62,10 @@ JOBS = {
     "page_bigrams": (pages.page_bigrams, pages.PAGE_BIGRAMS_SQL),
     "page_collocations": (pages.page_collocations, pages.PAGE_COLLOCATIONS_SQL),
     "duplicate_page_scans": (pages.duplicate_page_scans, pages.DUPLICATE_PAGE_SCANS_SQL),
+    "collocation_concordance": (pages.collocation_concordance, pages.COLLOCATION_CONCORDANCE_SQL),
+    "word_company_drift": (analysis.word_company_drift, analysis.WORD_COMPANY_DRIFT_SQL),
+    "long_s_collocations": (collocations.long_s_collocations, collocations.LONG_S_COLLOCATIONS_SQL),
+    "measure_comparison": (judgments.measure_comparison, judgments.MEASURE_COMPARISON_SQL),
     "judge_agreement": (judgments.judge_agreement, judgments.JUDGE_AGREEMENT_SQL),
     "judged_precision": (judgments.judged_precision, judgments.JUDGED_PRECISION_SQL),
 }
@@ -69,7 +73,8 @@ JOBS = {
 ODD = ["ingest_ngram_lines", "rejected_lines", "load_stopwords", "clean_bigrams", "pair_statistics",
        "scored_pairs", "extract_collocations", "sort_collocations", "read_stage_lines",
        "restart_from_counts", "corpus_release_upsert", "filter_language", "page_bigrams",
-       "duplicate_page_scans", "judge_agreement", "decade_summary"]
+       "duplicate_page_scans", "judge_agreement", "decade_summary", "collocation_concordance",
+       "word_company_drift", "long_s_collocations", "measure_comparison"]
 CASES = [(name, "sf0.001") for name in JOBS] + [(name, "odd") for name in ODD]
 
 
