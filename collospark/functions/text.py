@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def _col(c) -> Column:
@@ -84,15 +82,18 @@ def format_java_double(value: float) -> str:
     return f"{prefix}{mantissa}E{point - 1}"
 
 
-@F.pandas_udf(T.StringType())
-def _java_double_udf(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: format_java_double(float(v)))
-
-
 def java_double_string(c) -> Column:
-    """Column form of :func:`format_java_double`; runs Arrow-batched in Python.
+    """Column form of :func:`format_java_double`, made of built-in expressions.
 
-    Spark's own cast writes the same layout but, on older JVMs, not always the
-    shortest digits, so the report text uses this exact formatter.
+    Spark's cast writes this layout, but JVMs before 19 sometimes with one
+    digit more than it takes.  Where 16 digits read back as the same number,
+    they are used instead.
     """
-    return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(_java_double_udf(_col(c)))
+    v = _col(c)
+    text, short = v.cast("string"), F.format_string("%.15e", v)
+    whole = lambda t: F.when(t.endswith("."), F.concat(t, F.lit("0"))).otherwise(t)
+    plain = whole(F.regexp_replace(short.try_cast("decimal(38,22)").cast("string"), "0+$", ""))
+    scientific = F.concat(whole(F.regexp_replace(short, "0*e.*", "")), F.lit("E"), F.regexp_extract(short, "e(.*)", 1).try_cast("int").cast("string"))
+    size = F.abs(v)
+    return (F.when(v.isNull() | (F.length(text) < 19) | (short.try_cast("double") != v) | F.isnan(v), text)
+             .when((size >= 1e-3) & (size < 1e7), plain).otherwise(scientific))

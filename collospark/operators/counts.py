@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collospark.functions.text import century_of, decade_of
+
 DECADE = ("decade",)
+#: Period columns of counts by year, decade and century in one table.
+SCALE = ("scale", "period")
 
 
 def pair_counts(rows: DataFrame, group=DECADE, count_col: str = "occurrences") -> DataFrame:
@@ -20,6 +24,21 @@ def pair_counts(rows: DataFrame, group=DECADE, count_col: str = "occurrences") -
             .agg(F.sum(F.col(count_col).cast("bigint")).alias("c12")))
 
 
+def pair_counts_by_scale(rows: DataFrame) -> DataFrame:
+    """(scale, period, w1, w2, c12) for every year, decade and century at once.
+
+    The rows are summed by year first; the coarser periods are grouping sets
+    over those sums, so the rows are read and reduced once.  Every other
+    function here takes the result with ``group=SCALE``.
+    """
+    years = pair_counts(rows.select("year", "w1", "w2", "occurrences"), ["year"])
+    periods = {"year": F.col("year"), "decade": decade_of("year"), "century": century_of("year")}
+    keyed = years.select("w1", "w2", "c12", *[period.alias(scale) for scale, period in periods.items()])
+    sums = keyed.groupingSets([[scale, "w1", "w2"] for scale in periods], *periods, "w1", "w2").agg(F.sum("c12").alias("c12"))
+    scale = F.coalesce(*[F.when(F.col(name).isNotNull(), F.lit(name)) for name in periods])
+    return sums.select(scale.alias("scale"), F.coalesce(*periods).alias("period"), "w1", "w2", "c12")
+
+
 def period_totals(pairs: DataFrame, group=DECADE) -> DataFrame:
     """n per group: the sum of c12 over the group's pairs."""
     return pairs.groupBy(*group).agg(F.sum("c12").alias("n"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collospark.functions.text import java_double_string
@@ -37,7 +37,14 @@ def write_report(report: DataFrame, path: str, mode: str = "errorifexists",
     whole.write.mode(mode).text(path)
 
 
-def stage_sizes(stage: str, lines) -> DataFrame:
-    """(stage, rows, bytes) of a column of text lines; bytes are UTF-8, line ends excluded."""
-    return lines.agg(F.count("*").alias("rows"), F.sum(F.octet_length("value")).alias("bytes")) \
-        .select(F.lit(stage).alias("stage"), "rows", F.coalesce("bytes", F.lit(0)).alias("bytes"))
+def stage_sizes(rows: DataFrame, lines: dict[str, Column]) -> DataFrame:
+    """(stage, rows, bytes) of several stages' text lines, from one pass over ``rows``.
+
+    ``lines`` gives each stage's line, null where a row isn't part of it;
+    bytes are UTF-8, line ends excluded.
+    """
+    sizes = rows.agg(*[f(line).alias(f"{name}_{i}") for i, line in enumerate(lines.values())
+                       for name, f in (("rows", F.count), ("bytes", lambda x: F.sum(F.octet_length(x))))])
+    return sizes.select(F.inline(F.array(*[
+        F.struct(F.lit(stage).alias("stage"), F.col(f"rows_{i}").alias("rows"), F.coalesce(F.col(f"bytes_{i}"), F.lit(0)).alias("bytes"))
+        for i, stage in enumerate(lines)])))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collospark.functions.text import century_of
 from collospark.operators.ranking import top_within
 
 STEP = 10
@@ -139,3 +140,19 @@ def company_drift(pairs: DataFrame, step: int = STEP) -> DataFrame:
               .agg(F.sum(F.least(F.col("now") / F.col("occurrences"), F.col("prev") / F.col("prev_occurrences"))).alias("overlap")))
     return totals.join(shared, ["decade", "word"], "left").select(
         "decade", "word", "occurrences", "prev_occurrences", F.least(F.lit(1.0), F.coalesce("overlap", F.lit(0.0))).alias("overlap"))
+
+
+def time_scales(pairs: DataFrame, selected: DataFrame) -> DataFrame:
+    """Per (century, w1, w2) selected at any scale: how often it is used and selected at each.
+
+    ``pairs`` has (scale, period, w1, w2, c12) for the scales year, decade and
+    century, ``selected`` the same keys for the selected pairs.
+    """
+    keys = ["scale", "period", "w1", "w2"]
+    flagged = pairs.join(selected.select(*keys, F.lit(True).alias("_chosen")), keys, "left")
+    at = lambda scale, column=None: F.when(F.col("scale") == scale, F.lit(1) if column is None else F.col(column))
+    return (flagged.groupBy(century_of("period").alias("century"), "w1", "w2")
+            .agg(F.sum(at("century", "c12")).alias("occurrences"), F.coalesce(F.bool_or(at("century", "_chosen")), F.lit(False)).alias("in_century"),
+                 F.count(at("decade", "_chosen")).cast("int").alias("decades"), F.count(at("year", "_chosen")).cast("int").alias("years"),
+                 F.count(at("decade")).cast("int").alias("decades_used"), F.count(at("year")).cast("int").alias("years_used"))
+            .where(F.col("in_century") | (F.col("decades") > 0) | (F.col("years") > 0)))

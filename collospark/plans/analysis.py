@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from collospark.functions.text import decade_of, java_double_string
 from collospark.operators import report as report_ops
 from collospark.operators import scoring, trends
-from collospark.operators.counts import pair_counts, pair_statistics as stats_op
+from collospark.operators.counts import SCALE, pair_counts, pair_counts_by_scale, pair_statistics as stats_op
 from collospark.plans import collocations as coll
 from collospark.plans.ingest import typed_ngrams
+from collospark.session import cut_lineage
 from collospark.sources.stages import LEFT_MARGINAL, PAIR_COUNTS, SCORES, stage_line
 
 INT32_MAX = 2147483647
@@ -118,6 +119,20 @@ o AS (SELECT a.decade, a.word, sum(least(a.c12 / ta.total, b.c12 / tb.total)) AS
 SELECT t.decade, t.word, t.total AS occurrences, p.total AS prev_occurrences, coalesce(o.overlap, 0) AS overlap
 FROM t JOIN t p ON p.decade = t.decade - 10 AND p.word = t.word LEFT JOIN o ON o.decade = t.decade AND o.word = t.word"""
 
+_SCALES = ",".join(f"""
+{name} AS ({sql})""" for name, sql in (("by_year", coll.COLLOCATIONS_BY_YEAR_SQL), ("by_decade", coll.EXTRACT_COLLOCATIONS_SQL),
+                                       ("by_century", coll.COLLOCATIONS_BY_CENTURY_SQL)))
+COLLOCATION_TIME_SCALES_SQL = coll._clean_ctes() + "," + _SCALES + """,
+c AS (SELECT CAST(year - year % 100 AS INTEGER) AS century, decade, year, w1, w2, occurrences FROM clean),
+u AS (SELECT century, w1, w2, CAST(sum(occurrences) AS BIGINT) AS occurrences, CAST(count(DISTINCT decade) AS INTEGER) AS decades_used,
+             CAST(count(DISTINCT year) AS INTEGER) AS years_used FROM c GROUP BY ALL),
+y AS (SELECT CAST(year - year % 100 AS INTEGER) AS century, w1, w2, CAST(count(*) AS INTEGER) AS k FROM by_year GROUP BY ALL),
+d AS (SELECT CAST(decade - decade % 100 AS INTEGER) AS century, w1, w2, CAST(count(*) AS INTEGER) AS k FROM by_decade GROUP BY ALL)
+SELECT u.century, u.w1, u.w2, u.occurrences, b.century IS NOT NULL AS in_century, coalesce(d.k, 0) AS decades, coalesce(y.k, 0) AS years,
+       u.decades_used, u.years_used
+FROM u LEFT JOIN by_century b USING (century, w1, w2) LEFT JOIN d USING (century, w1, w2) LEFT JOIN y USING (century, w1, w2)
+WHERE b.century IS NOT NULL OR d.k IS NOT NULL OR y.k IS NOT NULL"""
+
 
 def _kept_decades(rows: DataFrame) -> DataFrame:
     return rows.select("decade").distinct()
@@ -125,27 +140,21 @@ def _kept_decades(rows: DataFrame) -> DataFrame:
 
 def decade_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per decade: kept rows, n, pairs, scored pairs, selected pairs and the NPMI sum."""
-    rows = coll.clean_rows(spark, base)
-    pairs = pair_counts(rows)
-    kept = rows.groupBy("decade").agg(F.count("*").alias("kept_rows"),
-                                      F.sum("occurrences").alias("n"))
-    npairs = pairs.groupBy("decade").agg(F.count("*").alias("pairs"))
-    scored = scoring.scored_pairs(stats_op(pairs))
-    totals = scoring.score_totals(scored)
-    selected = (scoring.select_collocations(scoring.relative_scores(scored), coll.MIN_NPMI,
-                                            coll.REL_MIN_NPMI)
-                .groupBy("decade").agg(F.count("*").alias("selected")))
+    pairs = cut_lineage(coll.clean_rows(spark, base).groupBy("decade", "w1", "w2")
+                        .agg(F.sum("occurrences").alias("c12"), F.count("*").alias("rows")))
+    kept = pairs.groupBy("decade").agg(F.sum("rows").alias("kept_rows"), F.sum("c12").alias("n"), F.count("*").alias("pairs"))
+    chosen = scoring.passes_absolute(coll.MIN_NPMI) | scoring.passes_relative(coll.REL_MIN_NPMI)
+    scores = (scoring.relative_scores(scoring.scored_pairs(stats_op(pairs.drop("rows"))))
+              .groupBy("decade").agg(F.count("*").alias("scored"), F.count(F.when(chosen, 1)).alias("selected"), F.first("sum_npmi").alias("sum_npmi")))
     zero = F.lit(0).cast("bigint")
-    return (kept.join(npairs, "decade", "left").join(totals, "decade", "left")
-            .join(selected, "decade", "left")
-            .select("decade", "kept_rows", "n", F.coalesce("pairs", zero).alias("pairs"),
-                    F.coalesce("scored", zero).alias("scored"),
+    return (kept.join(scores, "decade", "left")
+            .select("decade", "kept_rows", "n", "pairs", F.coalesce("scored", zero).alias("scored"),
                     F.coalesce("selected", zero).alias("selected"), "sum_npmi"))
 
 
 def decade_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Decades between the first and last with kept rows that have none."""
-    rows = coll.clean_rows(spark, base)
+    rows = cut_lineage(_kept_decades(coll.clean_rows(spark, base)))     # one row per decade
     bounds = rows.agg(F.min("decade").alias("lo"), F.max("decade").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], "decade int, well_formed_rows bigint")
@@ -154,7 +163,7 @@ def decade_coverage(spark: SparkSession, base: str) -> DataFrame:
         F.col("id").cast("int").alias("decade"))
     well_formed = (typed_ngrams(spark, base).groupBy(decade_of("year").alias("decade"))
                    .agg(F.count("*").alias("well_formed_rows")))
-    return (decades.join(_kept_decades(rows), "decade", "left_anti")
+    return (decades.join(rows, "decade", "left_anti")
             .join(well_formed, "decade", "left")
             .select("decade", F.coalesce("well_formed_rows", F.lit(0).cast("bigint"))
                     .alias("well_formed_rows")))
@@ -180,23 +189,29 @@ def collocation_trajectory(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _selected_and_scored(spark: SparkSession, base: str):
-    rows = coll.clean_rows(spark, base)
-    scored = coll.scored_of(rows)
-    selected = scoring.select_collocations(scoring.relative_scores(scored), coll.MIN_NPMI,
-                                           coll.REL_MIN_NPMI)
-    return rows, scored, selected
+    """(kept decades, scored pairs, selected pairs), from pair counts and scores that are stored once."""
+    pairs = cut_lineage(pair_counts(coll.clean_rows(spark, base)))
+    scored = scoring.relative_scores(scoring.scored_pairs(stats_op(pairs)))
+    return _kept_decades(pairs), scored, scoring.select_collocations(scored, coll.MIN_NPMI, coll.REL_MIN_NPMI)
 
 
 def emerging_collocations(spark: SparkSession, base: str) -> DataFrame:
     """Pairs selected in a decade but not in the decade before."""
-    rows, scored, selected = _selected_and_scored(spark, base)
-    return trends.emerging(selected, scored, _kept_decades(rows))
+    decades, scored, selected = _selected_and_scored(spark, base)
+    return trends.emerging(selected, scored, decades)
 
 
 def vanishing_collocations(spark: SparkSession, base: str) -> DataFrame:
     """Pairs selected in a decade that are no longer selected in the next."""
-    rows, scored, selected = _selected_and_scored(spark, base)
-    return trends.vanishing(selected, scored, _kept_decades(rows))
+    decades, scored, selected = _selected_and_scored(spark, base)
+    return trends.vanishing(selected, scored, decades)
+
+
+def collocation_time_scales(spark: SparkSession, base: str) -> DataFrame:
+    """Per century: which pairs are collocations by the year, by the decade and by the century."""
+    pairs = cut_lineage(pair_counts_by_scale(coll.clean_rows(spark, base)))
+    chosen = scoring.collocations(stats_op(pairs, SCALE), coll.MIN_NPMI, coll.REL_MIN_NPMI, SCALE)
+    return trends.time_scales(pairs, chosen)
 
 
 def word_partners(spark: SparkSession, base: str) -> DataFrame:
@@ -254,21 +269,9 @@ def format_report(spark: SparkSession, base: str) -> DataFrame:
 
 def stage_stats(spark: SparkSession, base: str) -> DataFrame:
     """Lines and UTF-8 bytes each stage of the full run writes."""
-    rows = coll.clean_rows(spark, base)
-    stats = coll.statistics_of(rows)
-    scored = scoring.scored_pairs(stats)
-    selected = scoring.select_collocations(scoring.relative_scores(scored), coll.MIN_NPMI,
-                                           coll.REL_MIN_NPMI)
-    parts = [
-        report_ops.stage_sizes("pair_counts", stats.select(stage_line(PAIR_COUNTS).alias("value"))),
-        report_ops.stage_sizes("left_marginal",
-                               stats.select(stage_line(LEFT_MARGINAL).alias("value"))),
-        report_ops.stage_sizes("scored", scored.select(
-            stage_line(SCORES, java_double_string).alias("value"))),
-        report_ops.stage_sizes("selected", selected.select(
-            stage_line(SCORES, java_double_string).alias("value"))),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    stats = cut_lineage(coll.statistics_of(coll.clean_rows(spark, base)))
+    scores = scoring.relative_scores(scoring.scored_pairs(stats))
+    line = stage_line(SCORES, java_double_string)
+    chosen = scoring.passes_absolute(coll.MIN_NPMI) | scoring.passes_relative(coll.REL_MIN_NPMI)
+    return (report_ops.stage_sizes(stats, {"pair_counts": stage_line(PAIR_COUNTS), "left_marginal": stage_line(LEFT_MARGINAL)})
+            .unionByName(report_ops.stage_sizes(scores, {"scored": line, "selected": F.when(chosen, line)})))

@@ -64,7 +64,7 @@ def count_bigrams(lines: DataFrame, stopwords: DataFrame, group=DECADE) -> DataF
     """
     group = list(group)
     pairs = counts.pair_counts(filters.clean_bigrams(ingest(lines), stopwords), group)
-    return pairs.join(counts.period_totals(pairs, group), group)
+    return pairs.join(F.broadcast(counts.period_totals(pairs, group)), group)      # one row per period
 
 
 def score_bigrams(pairs: DataFrame, group=DECADE) -> DataFrame:

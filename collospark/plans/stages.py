@@ -8,7 +8,7 @@ Every sum is per (run_id, decade).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark.functions.scores import npmi as npmi_of
@@ -28,6 +28,9 @@ RUN_DECADE = ["run_id", "decade"]
 STAGE_STEPS = tuple(STAGE_VALUES)
 MISSING_ARGUMENT = "missing argument"
 NOT_A_NUMBER = "not a number"
+# Thresholds of a second, stricter selection from saved scores.
+NEW_MIN_NPMI = 0.7
+NEW_REL_MIN_NPMI = 0.01
 
 VALIDATE_LAUNCH_ARGS_SQL = r"""
 WITH a AS (
@@ -126,6 +129,13 @@ base AS (
   FROM sp JOIN va USING (run_id) WHERE step IN (1, 2) AND va.valid),""" + _SCORE_LINES + """,
 sel_in AS (SELECT run_id, decade, w1, w2, npmi_s AS npmi FROM scored),""" + _SELECT_LINES + _RANKED)
 
+RESELECT_SAVED_SCORES_SQL = ("WITH " + _PARSE_STAGE_CTE + "," + _VALID_ARGS + """,
+l AS (SELECT run_id, decade, w1, w2, npmi, sum(npmi) OVER (PARTITION BY run_id, decade) AS s FROM sp WHERE step = 3),
+r AS (SELECT *, CASE WHEN s <> 0 THEN npmi / s WHEN npmi > 0 THEN 'inf'::DOUBLE WHEN npmi < 0 THEN '-inf'::DOUBLE END AS rel FROM l)
+SELECT run_id, decade, CAST(row_number() OVER (PARTITION BY run_id, decade ORDER BY round(npmi, 9) DESC, w1, w2, npmi DESC) AS INTEGER) AS rank,
+       w1, w2, npmi, CASE WHEN valid THEN npmi >= min_npmi OR coalesce(rel >= rel_min_npmi, false) END AS selected_before
+FROM r JOIN va USING (run_id) WHERE npmi >= 0.7 OR rel >= 0.01""")
+
 
 # ---------------------------------------------------------------- DataFrame level
 
@@ -187,14 +197,21 @@ def _score_lines(lines: DataFrame) -> DataFrame:
     return kept.withColumn("npmi", npmi_of("c12", "c1", "c2", "n"))
 
 
-def _select_lines(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
-    """Lines passing their run's absolute-or-relative test; s sums per (run, decade)."""
+def _with_run_totals(scored: DataFrame) -> DataFrame:
+    """Lines with _s, the score sum of their run and decade."""
     totals = scored.groupBy(*RUN_DECADE).agg(F.sum("npmi").alias("_s"))
+    return scored.join(F.broadcast(totals), RUN_DECADE)                      # one row per run and decade
+
+
+def _passes(min_npmi: Column, rel_min_npmi: Column) -> Column:
     rel = relative_npmi("npmi", "_s")
-    passed = ((F.col("npmi") >= F.col("min_npmi"))
-              | (~F.isnan(rel) & (rel >= F.col("rel_min_npmi"))))
-    return (scored.join(totals, RUN_DECADE).join(thresholds, "run_id")
-            .where(passed)
+    return (F.col("npmi") >= min_npmi) | (~F.isnan(rel) & (rel >= rel_min_npmi))
+
+
+def _select_lines(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Lines passing their run's absolute-or-relative test; s sums per (run, decade)."""
+    return (_with_run_totals(scored).join(F.broadcast(thresholds), "run_id")         # one row per run
+            .where(_passes(F.col("min_npmi"), F.col("rel_min_npmi")))
             .select("run_id", "decade", "w1", "w2", "npmi"))
 
 
@@ -249,6 +266,22 @@ def restart_from_scores(spark: SparkSession, base: str) -> DataFrame:
     return _rank_lines(select_stage(spark, base))
 
 
+def reselect_saved_scores(spark: SparkSession, base: str, min_npmi: float = NEW_MIN_NPMI,
+                          rel_min_npmi: float = NEW_REL_MIN_NPMI) -> DataFrame:
+    """Step 4 again for every run with saved scores, with new thresholds instead of the run's own.
+
+    ``selected_before`` tells whether the run's own thresholds select the line
+    too; null where its launch arguments are invalid.
+    """
+    lines = _with_run_totals(_run_lines(spark, base, [3]).select("run_id", "decade", "w1", "w2", "npmi"))
+    before = _passes(F.col("min_npmi"), F.col("rel_min_npmi"))
+    kept = (lines.where(_passes(F.lit(min_npmi), F.lit(rel_min_npmi)))
+            .join(F.broadcast(_valid_runs(spark, base)), "run_id", "left")           # one row per run
+            .withColumn("selected_before", F.when(F.col("min_npmi").isNotNull(), before)))
+    return (ranking.number_within(kept, RUN_DECADE, ranking.score_order() + [F.col("npmi").desc()])
+            .select("run_id", "decade", "rank", "w1", "w2", "npmi", "selected_before"))
+
+
 def restart_from_counts(spark: SparkSession, base: str) -> DataFrame:
     """Steps 2-5 for runs whose counts were saved, with each run's thresholds."""
     valid = _valid_runs(spark, base)

@@ -147,6 +147,11 @@ def write_typed_ngrams(typed: DataFrame, path: str, mode: str = "errorifexists")
      .write.mode(mode).partitionBy("decade").parquet(path))
 
 
+def read_typed_ngrams(spark: SparkSession, path: str) -> DataFrame:
+    """Typed rows written by :func:`write_typed_ngrams`; nothing is parsed again."""
+    return spark.read.parquet(path).select(*TYPED_COLUMNS)
+
+
 def write_quarantine(rejects: DataFrame, path: str, mode: str = "append") -> None:
     """Append rejected records with their reason to the quarantine table."""
     rejects.write.mode(mode).partitionBy("reason").parquet(path)

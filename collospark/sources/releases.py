@@ -62,24 +62,24 @@ def release_changes(counts: DataFrame, old: str = OLD_RELEASE, new: str = NEW_RE
 def upsert_release(spark, stored_path: str, release: DataFrame, version_tag: str) -> str:
     """Merge a release into the stored current-count table and write it as a new version.
 
-    The table lives under ``stored_path/version=<tag>``; the newest tag is the
-    current table.  Writing a new folder rather than overwriting the one being
-    read keeps every step restartable; applying the same release again gives
-    the same rows.  Returns the path written.
+    The table lives under ``stored_path/version=<tag>``, tags being numbers;
+    the newest complete version is the current table.  A tag that is complete
+    is not applied again.  A write that broke off stays where it is, and the
+    next attempt goes to ``version=<tag>.1``, ``.2`` and so on, so every step
+    can be repeated.  Returns the path that holds the version.
     """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(stored_path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stored = None
-    if fs.exists(root):
-        names = [s.getPath().getName() for s in fs.listStatus(root)]
-        # a version counts once its write has completed; tags are numbers, so 10 follows 9
-        tags = sorted((n.split("=", 1)[1] for n in names if n.startswith("version=")
-                       and fs.exists(jvm.org.apache.hadoop.fs.Path(root, f"{n}/_SUCCESS"))), key=lambda t: (len(t.lstrip("0")), t.lstrip("0")))
-        if tags:
-            stored = spark.read.parquet(f"{stored_path}/version={tags[-1]}")
-    if stored is None:
-        stored = current_counts(release.limit(0))
-    target = f"{stored_path}/version={version_tag}"
+    names = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+    tags = [n.split("=", 1)[1] for n in names if n.startswith("version=")]
+    complete = sorted((t for t in tags if fs.exists(jvm.org.apache.hadoop.fs.Path(root, f"version={t}/_SUCCESS"))),
+                      key=lambda t: [int(part) for part in t.split(".")])
+    for tag in complete:
+        if tag.split(".")[0] == version_tag:
+            return f"{stored_path}/version={tag}"
+    stored = spark.read.parquet(f"{stored_path}/version={complete[-1]}") if complete else current_counts(release.limit(0))
+    attempts = sum(t.split(".")[0] == version_tag for t in tags)
+    target = f"{stored_path}/version={version_tag}" + (f".{attempts}" if attempts else "")
     merge_release(stored, release).write.mode("errorifexists").parquet(target)
     return target

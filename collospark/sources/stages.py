@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collospark.operators.ranking import number_within
 
 PAIR_COUNTS, LEFT_MARGINAL, SCORES = 1, 2, 3
 STAGE_VALUES = {PAIR_COUNTS: ["c12", "n"], LEFT_MARGINAL: ["c12", "n", "c1"], SCORES: ["npmi"]}
@@ -112,3 +113,15 @@ def write_ranked_lines(ranked: DataFrame, path: str, group=("decade",),
     else:
         (lines.repartitionByRange(*group, "rank").sortWithinPartitions(*group, "rank")
          .select("value").write.mode(mode).text(path))
+
+
+def read_ranked_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(decade, rank, w1, w2, npmi) of lines written by :func:`write_ranked_lines` without one file per group.
+
+    A line's rank is its position within its decade, files taken by name.
+    """
+    place = ["_file", "_start", "_row"]
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+                                         F.monotonically_increasing_id().alias("_row"))
+    rows = parse_stage_lines(lines, SCORES).where("parsed").select("decade", "w1", "w2", "npmi", *place)
+    return number_within(rows, ["decade"], [F.col(c).asc() for c in place]).select("decade", "rank", "w1", "w2", "npmi")

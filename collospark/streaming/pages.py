@@ -15,6 +15,7 @@ from collospark.operators import filters
 from collospark.plans import incremental
 from collospark.sources.catalog import TABLE_SCHEMAS
 from collospark.sources.pages import adjacent_pairs, tokens
+from collospark.streaming import merged_counts
 
 LATE_AFTER_HOURS = 24.0
 SIGNED_PAGE = ("page_id bigint, volume_id bigint, scanned_at timestamp, ingested_at timestamp, "
@@ -146,16 +147,24 @@ def signed_page_pairs(signed: DataFrame, keep=("scan_date",)) -> DataFrame:
 
 def start_page_pair_counts(pages: DataFrame, path: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Append signed pair occurrences of each page's counted delivery."""
-    pairs = signed_page_pairs(first_deliveries(pages))
-    return _start(pairs, path, checkpoint, available_now)
+    """Keep the pair counts of each page's counted delivery merged under ``path``."""
+    merger = merged_counts.CountMerger(pages.sparkSession, path)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.groupBy("scan_date", "w1", "w2").agg(F.sum("sign").cast("bigint").alias("occurrences")).persist()
+        try:
+            merger.merge(changes, batch_id)
+        finally:
+            changes.unpersist()
+
+    writer = (signed_page_pairs(first_deliveries(pages)).writeStream.foreachBatch(merge).outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_page_pair_counts(spark: SparkSession, path: str) -> DataFrame:
-    """(scan_date, w1, w2, occurrences): the running counts the sink holds."""
-    return (spark.read.parquet(path).groupBy("scan_date", "w1", "w2")
-            .agg(F.sum("sign").cast("bigint").alias("occurrences"))
-            .where(F.col("occurrences") > 0))
+    """(scan_date, w1, w2, occurrences): the running counts."""
+    return merged_counts.read_counts(spark, path)
 
 
 # ---------------------------------------------------------------- collocations

@@ -58,3 +58,17 @@ def test_select_from_saved_scores_with_new_thresholds(spark, tmp_path):
     saved.write_text("1990 a b\t0.75\n1990 c d\t0.2\n1990 e f\t0.05\nnot a score\n2000 a b\t0.9\n")
     assert main(["select", str(saved), str(out), "0.7", "0.2"]) == 0
     assert _lines(out) == ["1990 a b\t0.75", "1990 c d\t0.2", "2000 a b\t0.9"]
+
+
+def test_typed_ingest_gives_the_same_run(spark, tmp_path):
+    # Made-up records as above, parsed once and read from the typed table from then on.
+    records = ["red wine\t1991\t4", "red car\t1992\t1", "old wine\t1993\t2", "old car\t1994\t5", "the car\t1995\t9", "bad line"]
+    source, stop, typed, out = (tmp_path / x for x in ("records", "stop.txt", "typed", "out"))
+    source.write_text("\n".join(records))
+    stop.write_text("the\n")
+    assert main(["ingest", str(source), str(typed)]) == 0
+    assert spark.read.parquet(str(typed)).count() == 5
+    assert main(["extract", str(typed), str(out), "0.3", "5", "--format", "typed", "--stopwords", str(stop)]) == 0
+    assert [x.split("\t")[0] for x in _lines(out)] == ["1990 red wine", "1990 old car"]
+    from collospark.sources.stages import read_ranked_lines
+    assert [(r.decade, r["rank"], r.w1) for r in read_ranked_lines(spark, str(out)).orderBy("rank").collect()] == [(1990, 1, "red"), (1990, 2, "old")]

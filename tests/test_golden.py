@@ -95,3 +95,22 @@ def test_language_filter_per_corpus(spark):
     stop = spark.createDataFrame([("eng", "the"), ("heb", "את")], "lang string, word string")
     got = sorted((r.corpus, r.w1) for r in filters.filter_language(counts_df, stop).collect())
     assert got == [("eng-us", "red"), ("heb-all", "שלום")]
+
+
+def test_time_scales_by_hand(spark):
+    from collospark.operators import trends
+    pairs = [("year", 1901, "a", "b", 2), ("year", 1905, "a", "b", 0), ("year", 1912, "a", "b", 3), ("decade", 1900, "a", "b", 2),
+             ("decade", 1910, "a", "b", 3), ("century", 1900, "a", "b", 5), ("century", 1900, "c", "d", 1), ("year", 1999, "c", "d", 1),
+             ("decade", 1990, "c", "d", 1)]
+    table = spark.createDataFrame(pairs, "scale string, period int, w1 string, w2 string, c12 long")
+    chosen = table.where("(scale = 'year' and period = 1912) or (scale = 'decade' and w1 = 'a')")
+    assert [tuple(r) for r in trends.time_scales(table, chosen).collect()] == [(1900, "a", "b", 5, False, 2, 1, 2, 3)]
+
+
+def test_counts_by_scale_are_those_of_each_period(spark):
+    rows = spark.createDataFrame([(1899, "a", "b", 1), (1900, "a", "b", 2), (1901, "a", "b", 4), (1910, "a", "b", 8), (1910, "b", "a", 16)],
+                                 "year int, w1 string, w2 string, occurrences long")
+    got = {(r["scale"], r.period, r.w1): r.c12 for r in counts.pair_counts_by_scale(rows).collect()}
+    assert got == {("year", 1899, "a"): 1, ("year", 1900, "a"): 2, ("year", 1901, "a"): 4, ("year", 1910, "a"): 8, ("year", 1910, "b"): 16,
+                   ("decade", 1890, "a"): 1, ("decade", 1900, "a"): 6, ("decade", 1910, "a"): 8, ("decade", 1910, "b"): 16,
+                   ("century", 1800, "a"): 1, ("century", 1900, "a"): 14, ("century", 1900, "b"): 16}

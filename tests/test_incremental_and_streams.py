@@ -115,3 +115,31 @@ def test_scan_date_is_utc_in_any_session_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == ["2026-01-05"]
+
+
+def test_page_pair_counts_grow_with_distinct_pairs_only(spark, tmp_path):
+    t = dt.datetime(2026, 1, 5, 12, 0)
+    schema = "page_id bigint, volume_id bigint, page_no int, scanned_at timestamp, ingested_at timestamp, text string"
+    src, out, ck = (str(tmp_path / x) for x in ("src", "out", "ck"))
+    # Made-up pages that all say the same, five deliveries of twenty pages each.
+    for batch in range(5):
+        rows = [(20 * batch + i, 1, 1, t, t + dt.timedelta(hours=batch), "a b a b c") for i in range(20)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+    page_jobs.start_page_pair_counts(page_jobs.page_stream(spark, src, 1), out, ck).awaitTermination()
+    got = {(r.w1, r.w2): r.occurrences for r in page_jobs.read_page_pair_counts(spark, out).collect()}
+    assert got == {("a", "b"): 200, ("b", "a"): 100, ("b", "c"): 100}
+    assert spark.read.parquet(f"{out}/counts").count() <= 2 * len(got)       # the present counts and those they replaced
+
+
+def test_a_repeated_batch_and_vanished_counts_change_nothing_else(spark, tmp_path):
+    from collospark.streaming.merged_counts import CountMerger, read_counts
+    store, day, next_day = str(tmp_path / "store"), dt.date(2026, 1, 5), dt.date(2026, 1, 6)
+    changes = lambda *rows: spark.createDataFrame(rows, "scan_date date, w1 string, w2 string, occurrences bigint")
+    merger = CountMerger(spark, store)
+    assert read_counts(spark, store).count() == 0
+    merger.merge(changes((day, "a", "b", 2), (next_day, "a", "b", 1)), 0)
+    merger.merge(changes((day, "a", "b", 2)), 0)
+    CountMerger(spark, store).merge(changes((next_day, "a", "b", -1)), 1)     # after a restart
+    assert [tuple(r) for r in read_counts(spark, store).collect()] == [(day, "a", "b", 2)]
+    merger.merge(changes((next_day, "c", "d", 3)), 2)
+    assert sorted(map(tuple, read_counts(spark, store).collect())) == [(day, "a", "b", 2), (next_day, "c", "d", 3)]

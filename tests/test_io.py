@@ -118,6 +118,23 @@ def test_release_upsert_versions(spark, tmp_path):
     assert same_rows(spark.read.parquet(again).collect(), releases.current_counts(counts).collect())
 
 
+def test_a_broken_release_write_can_be_repeated(spark, tmp_path):
+    from collospark.sources import releases
+    # Made-up counts of two releases.
+    schema = "corpus string, version string, w1 string, w2 string, year int, match_count bigint"
+    old = spark.createDataFrame([("eng", "1", "a", "b", 1900, 3), ("eng", "1", "c", "d", 1900, 4)], schema)
+    new = spark.createDataFrame([("eng", "2", "a", "b", 1900, 5)], schema)
+    store = tmp_path / "current"
+    releases.upsert_release(spark, str(store), old, "9")
+    (store / "version=10").mkdir()                                           # a write that broke off
+    path = releases.upsert_release(spark, str(store), new, "10")
+    assert path.endswith("version=10.1")
+    merged = [("eng", "a", "b", 1900, "2", 5), ("eng", "c", "d", 1900, "1", 4)]
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == merged
+    assert releases.upsert_release(spark, str(store), new, "10") == path     # complete, so nothing happens
+    assert sorted(map(tuple, spark.read.parquet(releases.upsert_release(spark, str(store), old, "11")).collect())) == merged
+
+
 def test_bigrams_from_text(spark):
     from collospark.sources.pages import bigrams_from_text
     # Made-up documents for the test.

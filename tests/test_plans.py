@@ -23,10 +23,16 @@ def test_no_window_over_a_single_partition(spark):
         assert "SinglePartition" not in _plan(df)
 
 
-def test_filters_reach_the_scan(spark):
-    plan = coll.filter_alphabetic(spark, data_dir("sf0.001"))._jdf.queryExecution() \
-        .optimizedPlan().toString()
-    assert "RLIKE" in plan
+def test_filters_run_next_to_the_scan(spark):
+    # the word test on w1, which the scan's own text column holds, comes before any join or exchange
+    lines = coll.pair_statistics(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    scans = [i for i, line in enumerate(lines) if "value#" in line and "Relation" in line]
+    assert scans and all("Filter" in lines[i - 1] and "[a-zA-Z]+" in lines[i - 1] for i in scans)
+
+
+def test_pairs_are_scored_from_one_reading_of_the_records(spark):
+    for job in (analysis.emerging_collocations, analysis.vanishing_collocations, analysis.decade_summary, analysis.stage_stats):
+        assert "ngram_lines" not in _plan(job(spark, data_dir("sf0.001"))), job      # all that is left reads stored pairs
 
 
 def test_partial_aggregation_before_shuffle(spark):

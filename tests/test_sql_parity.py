@@ -39,6 +39,8 @@ JOBS = {
     "select_stage": (stages.select_stage, stages.SELECT_STAGE_SQL),
     "restart_from_scores": (stages.restart_from_scores, stages.RESTART_FROM_SCORES_SQL),
     "restart_from_counts": (stages.restart_from_counts, stages.RESTART_FROM_COUNTS_SQL),
+    "reselect_saved_scores": (stages.reselect_saved_scores, stages.RESELECT_SAVED_SCORES_SQL),
+    "collocation_time_scales": (analysis.collocation_time_scales, analysis.COLLOCATION_TIME_SCALES_SQL),
     "decade_summary": (analysis.decade_summary, analysis.DECADE_SUMMARY_SQL),
     "decade_coverage": (analysis.decade_coverage, analysis.DECADE_COVERAGE_SQL),
     "threshold_sweep": (analysis.threshold_sweep, analysis.THRESHOLD_SWEEP_SQL),
