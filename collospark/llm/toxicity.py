@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +30,7 @@ from collospark.sources.catalog import table_path
 FIT_TEXTS = 10_000
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 CHANCE = 0.05
-CLEAN_COST = 5               # toxic texts that a feature must add for each clean text it would mark
+CLEAN_COST = 5               # toxic texts that a feature must mark for each clean text that holds it
 HELD_OUT = 5
 
 # Letters that a digit or symbol can stand for in disguised spelling.
@@ -202,9 +201,10 @@ def _text_features(costs: np.ndarray):
 def fit(docs: DataFrame, labels: DataFrame, fit_texts: int = FIT_TEXTS) -> ToxicityModel:
     """Learn from the labelled texts of docs; labels: (doc_id, toxic), nulls are left out.
 
-    Features are picked one by one: the one that marks the most toxic texts
-    not marked yet, as long as so many can't be chance given how many features
-    there are.
+    Every feature is kept that marks so many different toxic texts, and hardly
+    any clean one, that it can't be chance given how many features there are.
+    Texts that share their smallest feature count once, as they are mostly
+    copies of each other.
     """
     costs = character_costs(docs)
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -215,25 +215,16 @@ def fit(docs: DataFrame, labels: DataFrame, fit_texts: int = FIT_TEXTS) -> Toxic
     n, n_toxic = held.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not n_toxic:
         return ToxicityModel(costs, np.zeros(0, np.uint64), np.zeros(0), 0.0)
-    each = held.select("doc_id", "toxic", F.explode("features").alias("feature"))
-    counts = cut_lineage(each.groupBy("feature").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")))
+    n, n_toxic = held.groupBy(F.array_min("features").alias("text")).agg(F.max("toxic").alias("toxic")).agg(F.count("*"), F.sum("toxic")).first()
+    each = held.select("doc_id", "toxic", F.array_min("features").alias("text"), F.explode("features").alias("feature"))
+    counts = cut_lineage(each.groupBy("feature", "text").agg(F.max("toxic").alias("toxic"))
+                         .groupBy("feature").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")))
     least = math.log(max(counts.where("all > 3").count(), 2) / CHANCE) / max(math.log(n / n_toxic), 0.1)
-    telling = counts.where((F.col("bad") >= least) & (F.col("bad") >= 0.8 * F.col("all")))
-    facts = {r["feature"]: (r["bad"], r["all"]) for r in telling.collect()}
-    holders = defaultdict(set)
-    for row in each.where("toxic = 1").join(telling.select("feature"), "feature").select("doc_id", "feature").collect():
-        holders[row["feature"]].add(row["doc_id"])
-    chosen, marked = {}, set()
-    while holders:
-        best = max(holders, key=lambda f: (len(holders[f]) - CLEAN_COST * (facts[f][1] - facts[f][0]), -facts[f][1], f))
-        new = holders.pop(best)
-        if len(new) < least + CLEAN_COST * (facts[best][1] - facts[best][0]):
-            break
-        chosen[best] = (facts[best][0] + 1) / (facts[best][1] + 2)
-        marked |= new
-        holders = {f: left for f, docs_ in holders.items() if (left := docs_ - new)}
+    telling = cut_lineage(counts.where((F.col("bad") - CLEAN_COST * (F.col("all") - F.col("bad")) >= least) & (F.col("bad") >= 0.8 * F.col("all"))))
+    marked = each.join(telling.select("feature"), "feature").where("toxic = 1").select("text").distinct().count()
+    chosen = {r["feature"]: (r["bad"] + 1) / (r["all"] + 2) for r in telling.collect()}          # from a bounded sample
     order = sorted(chosen, key=lambda f: f % (1 << 64))
-    base = (n_toxic - len(marked)) / max(n - len(marked), 1)
+    base = (n_toxic - marked) / max(n - marked, 1)
     return ToxicityModel(costs, np.array(order, np.int64).view(np.uint64), np.array([chosen[f] for f in order]), min(base, 0.49))
 
 
