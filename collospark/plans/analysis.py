@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from collospark.functions.text import decade_of, java_double_string
+from collospark.operators import breaks, scoring, trends
 from collospark.operators import report as report_ops
-from collospark.operators import scoring, trends
 from collospark.operators.counts import SCALE, pair_counts, pair_counts_by_scale, pair_statistics as stats_op
 from collospark.plans import collocations as coll
 from collospark.plans.ingest import typed_ngrams
@@ -133,6 +133,24 @@ SELECT u.century, u.w1, u.w2, u.occurrences, b.century IS NOT NULL AS in_century
 FROM u LEFT JOIN by_century b USING (century, w1, w2) LEFT JOIN d USING (century, w1, w2) LEFT JOIN y USING (century, w1, w2)
 WHERE b.century IS NOT NULL OR d.k IS NOT NULL OR y.k IS NOT NULL"""
 
+USAGE_BREAKS_SQL = _SELECTED + """,
+y AS (SELECT year, sum(occurrences)::DOUBLE AS n FROM clean GROUP BY year HAVING sum(occurrences) > 0),
+b AS (SELECT year, sum(n) OVER (ORDER BY year) - n AS before, sum(n) OVER () AS total FROM y QUALIFY row_number() OVER (ORDER BY year) > 1),
+p AS (SELECT w1, w2, year, sum(occurrences)::DOUBLE AS c FROM clean SEMI JOIN sel USING (w1, w2) GROUP BY ALL),
+k AS (SELECT w1, w2, sum(c) AS k FROM p GROUP BY ALL),
+u AS (SELECT k.w1, k.w2, k.k, b.year, b.before, b.total, coalesce(sum(p.c), 0) AS used
+      FROM k CROSS JOIN b LEFT JOIN p ON p.w1 = k.w1 AND p.w2 = k.w2 AND p.year < b.year GROUP BY ALL),
+g AS (SELECT *, 2 * (CASE WHEN used > 0 THEN used * ln(used * total / (k * before)) ELSE 0 END
+                     + CASE WHEN k > used THEN (k - used) * ln((k - used) * total / (k * (total - before))) ELSE 0 END
+                     + CASE WHEN before > used THEN (before - used) * ln((before - used) * total / ((total - k) * before)) ELSE 0 END
+                     + CASE WHEN total - before - k + used > 0
+                            THEN (total - before - k + used) * ln((total - before - k + used) * total / ((total - k) * (total - before))) ELSE 0 END) AS g
+      FROM u),
+h AS (SELECT *, max(g) OVER (PARTITION BY w1, w2) AS best FROM g)
+SELECT w1, w2, CAST(min(year) AS INTEGER) AS break_year, any_value(best) AS log_likelihood,
+       arg_min(used / before, year) AS share_before, arg_min((k - used) / (total - before), year) AS share_since
+FROM h WHERE g >= best * (1 - 1e-6) GROUP BY w1, w2"""
+
 
 def _kept_decades(rows: DataFrame) -> DataFrame:
     return rows.select("decade").distinct()
@@ -214,6 +232,13 @@ def collocation_time_scales(spark: SparkSession, base: str) -> DataFrame:
     return trends.time_scales(pairs, chosen)
 
 
+def usage_breaks(spark: SparkSession, base: str) -> DataFrame:
+    """For every pair that is ever a collocation, the year in which its use changed most."""
+    years = cut_lineage(pair_counts(coll.clean_rows(spark, base), ["year"]))
+    decades = pair_counts(years.withColumn("decade", decade_of("year")), count_col="c12")
+    return breaks.usage_breaks(years, scoring.collocations(stats_op(decades), coll.MIN_NPMI, coll.REL_MIN_NPMI))
+
+
 def word_partners(spark: SparkSession, base: str) -> DataFrame:
     """Each first word's three strongest second words per decade."""
     return trends.partners(coll.extract_collocations(spark, base), PARTNERS)

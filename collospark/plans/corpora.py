@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collospark.functions.scores import log_likelihood
 from collospark.functions.text import decade_of
 from collospark.operators import filters
 from collospark.plans import collocations as coll
@@ -80,6 +81,26 @@ SELECT a.decade, a.w1, a.w2, a.npmi AS npmi_us, b.npmi AS npmi_fiction
 FROM sel a JOIN sel b ON a.decade = b.decade AND a.w1 = b.w1 AND a.w2 = b.w2
 WHERE a.corpus = 'eng-us' AND b.corpus = 'eng-fiction'"""
 
+FICTION_MARKERS_SQL = "WITH " + _CURRENT_CTE + """,
+c AS (
+  SELECT decade, w1, w2, CAST(coalesce(sum(match_count) FILTER (WHERE corpus = 'eng-fiction'), 0) AS BIGINT) AS f,
+         CAST(coalesce(sum(match_count) FILTER (WHERE corpus = 'eng-us'), 0) AS BIGINT) AS u
+  FROM lang_rows WHERE corpus IN ('eng-fiction', 'eng-us') GROUP BY ALL),
+n AS (SELECT decade, sum(f)::DOUBLE AS nf, sum(u)::DOUBLE AS nu FROM c GROUP BY decade HAVING sum(f) > 0 AND sum(u) > 0),
+g AS (
+  SELECT *, 2 * (CASE WHEN f > 0 THEN f * ln(f * (nf + nu) / (nf * (f + u))) ELSE 0 END
+                 + CASE WHEN u > 0 THEN u * ln(u * (nf + nu) / (nu * (f + u))) ELSE 0 END
+                 + CASE WHEN nf > f THEN (nf - f) * ln((nf - f) * (nf + nu) / (nf * (nf + nu - f - u))) ELSE 0 END
+                 + CASE WHEN nu > u THEN (nu - u) * ln((nu - u) * (nf + nu) / (nu * (nf + nu - f - u))) ELSE 0 END) AS log_likelihood
+  FROM c JOIN n USING (decade))
+SELECT decade, w1, w2, f AS fiction_count, u AS us_count, log_likelihood,
+       CASE WHEN f / nf > u / nu THEN 'eng-fiction' ELSE 'eng-us' END AS typical_of
+FROM g WHERE log_likelihood >= 15.13"""
+
+FICTION, GENERAL = "eng-fiction", "eng-us"
+#: Log-likelihood that one pair in 10,000 reaches by chance.
+MARKED = 15.13
+
 
 def _language_rows(spark: SparkSession, base: str) -> DataFrame:
     current = releases.current_counts(read_table(spark, base, "bigram_counts"))
@@ -118,3 +139,29 @@ def shared_genre_collocations(spark: SparkSession, base: str) -> DataFrame:
     fiction = sel.where(F.col("corpus") == "eng-fiction").select(
         "decade", "w1", "w2", F.col("npmi").alias("npmi_fiction"))
     return us.join(fiction, ["decade", "w1", "w2"])
+
+
+def marked_pairs(rows: DataFrame, one: str, other: str, least: float = MARKED) -> DataFrame:
+    """Pairs whose share of a decade differs between two corpora beyond chance.
+
+    ``rows`` has (corpus, decade, w1, w2, match_count).  Returns decade, w1,
+    w2, one_count, other_count, log_likelihood and typical_of, the corpus in
+    which the pair's share is greater, for decades that both corpora have.
+    """
+    count = lambda corpus: F.coalesce(F.sum(F.when(F.col("corpus") == corpus, F.col("match_count"))), F.lit(0))
+    pairs = (rows.where(F.col("corpus").isin(one, other)).groupBy("decade", "w1", "w2")
+             .agg(count(one).alias("one_count"), count(other).alias("other_count")))
+    totals = (pairs.groupBy("decade").agg(F.sum("one_count").alias("_one"), F.sum("other_count").alias("_other"))
+              .where((F.col("_one") > 0) & (F.col("_other") > 0)))
+    share = F.col("one_count") / F.col("_one") > F.col("other_count") / F.col("_other")
+    return (pairs.where((F.col("one_count") > 0) | (F.col("other_count") > 0))
+            .join(F.broadcast(totals), "decade")                             # one row per decade
+            .withColumn("log_likelihood", log_likelihood("one_count", F.col("one_count") + F.col("other_count"), "_one", F.col("_one") + F.col("_other")))
+            .where(F.col("log_likelihood") >= least)
+            .select("decade", "w1", "w2", "one_count", "other_count", "log_likelihood", F.when(share, one).otherwise(other).alias("typical_of")))
+
+
+def fiction_markers(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs used far more, or far less, in fiction than in general English of the same decade."""
+    return (marked_pairs(_language_rows(spark, base), FICTION, GENERAL)
+            .withColumnsRenamed({"one_count": "fiction_count", "other_count": "us_count"}))

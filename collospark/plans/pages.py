@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from collospark.functions.text import decade_of
-from collospark.operators import filters
+from collospark.operators import counts, filters
+from collospark.operators.ranking import top_within
 from collospark.plans import collocations as coll
 from collospark.plans.ingest import english_stopwords
 from collospark.sources import pages as pages_src
@@ -76,6 +78,22 @@ SELECT p.page_id, CAST(i AS INTEGER) AS position, p.volume_id, p.decade, t[i] AS
        array_to_string(t[greatest(i - 5, 1):i - 1], ' ') AS left_context, array_to_string(t[i + 2:i + 6], ' ') AS right_context
 FROM places p JOIN sel s ON s.decade = p.decade AND s.w1 = t[i] AND s.w2 = t[i + 1]"""
 
+BOOK_DATING_SQL = coll._scoring_ctes() + r""",
+latest AS (
+  SELECT page_id, arg_max(volume_id, (ingested_at, scanned_at, text)) AS volume_id,
+         arg_max(text, (ingested_at, scanned_at, text)) AS text
+  FROM book_pages GROUP BY page_id),
+toks AS (
+  SELECT volume_id, list_filter(regexp_split_to_array(text, '[ \t\r\n]+'), lambda x: x <> '') AS t FROM latest SEMI JOIN volumes USING (volume_id)),
+m AS (SELECT volume_id, w1, w2, count(*) AS m
+      FROM (SELECT volume_id, t[i] AS w1, t[i + 1] AS w2 FROM (SELECT *, unnest(range(1, len(t))) AS i FROM toks WHERE len(t) >= 2)) GROUP BY ALL),
+d AS (SELECT decade, sum(c12)::DOUBLE AS n FROM stats GROUP BY decade HAVING sum(c12) > 0),
+a AS (SELECT w1, w2, sum(c12) / (SELECT sum(n) FROM d) AS share FROM stats GROUP BY ALL HAVING sum(c12) > 0),
+f AS (SELECT m.volume_id, d.decade, sum(m.m) AS pairs, sum(m.m * ln((coalesce(s.c12 / d.n, 0) + a.share) / 2)) AS fit
+      FROM m JOIN a USING (w1, w2) CROSS JOIN d LEFT JOIN stats s ON s.decade = d.decade AND s.w1 = m.w1 AND s.w2 = m.w2 GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY volume_id ORDER BY round(fit, 6) DESC, decade) AS place FROM f)
+SELECT volume_id, v.pub_year, CAST(pairs AS BIGINT) AS pairs, decade AS best_decade, fit FROM r JOIN volumes v USING (volume_id) WHERE place = 1"""
+
 
 def clean_page_rows(bigrams: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Page 2-gram counts with their decade, ASCII words only, English stop words removed."""
@@ -104,3 +122,36 @@ def collocation_concordance(spark: SparkSession, base: str) -> DataFrame:
     """Each place in the scanned pages where a collocation of the page's decade occurs, in its context."""
     pages = pages_src.dated_pages(read_table(spark, base, "book_pages"), read_table(spark, base, "volumes"))
     return pages_src.concordance(cut_lineage(pages.withColumn("decade", decade_of("year"))), coll.extract_collocations(spark, base))
+
+
+def date_books(pairs: DataFrame, stats: DataFrame) -> DataFrame:
+    """(volume_id, pairs, best_decade, fit): the decade whose pair counts fit each volume best.
+
+    ``pairs`` has (volume_id, w1, w2, times), ``stats`` (decade, w1, w2, c12).
+    With share(d) a pair's part of a decade and share its part of all decades,
+    fit(d) sums ln((share(d) + share) / 2) over the volume's pairs.  That is
+    ln(share / 2) for each pair, whatever the decade, plus ln(1 + share(d) / share)
+    for the decades that have the pair, so only those are joined.  Of fits
+    equal to 6 decimals the earliest decade wins.
+    """
+    counted = stats.where(F.col("c12") > 0)
+    decades = counted.groupBy("decade").agg(F.sum("c12").alias("n"))
+    everywhere = counted.groupBy("w1", "w2").agg(F.sum("c12").alias("_all"))
+    total = decades.agg(F.sum("n").alias("_total"))
+    known = cut_lineage(pairs.join(everywhere, ["w1", "w2"]).join(F.broadcast(total)).withColumn("share", F.col("_all") / F.col("_total")))   # one row
+    base = known.groupBy("volume_id").agg(F.sum("times").alias("pairs"), F.sum(F.col("times") * F.log(F.col("share") / 2)).alias("_base"))
+    gains = (known.select("volume_id", "w1", "w2", "times", "share").join(counted, ["w1", "w2"]).join(F.broadcast(decades), "decade")     # one row per decade
+             .groupBy("volume_id", "decade").agg(F.sum(F.col("times") * F.log1p(F.col("c12") / F.col("n") / F.col("share"))).alias("_gain")))
+    fits = gains.join(base, "volume_id").withColumn("fit", F.col("_base") + F.col("_gain"))
+    best = top_within(fits, ["volume_id"], [F.round("fit", 6).desc(), F.col("decade").asc()], 1)
+    return best.select("volume_id", "pairs", F.col("decade").alias("best_decade"), "fit")
+
+
+def book_dating(spark: SparkSession, base: str) -> DataFrame:
+    """For every volume with known pairs, the decade that its wording fits best, beside its stated year."""
+    volumes = read_table(spark, base, "volumes").select("volume_id", "pub_year")
+    pages = pages_src.latest_delivery(read_table(spark, base, "book_pages"))
+    pairs = pages_src.adjacent_pairs(pages.join(volumes, "volume_id", "left_semi"), keep=["volume_id"])
+    times = pairs.groupBy("volume_id", "w1", "w2").agg(F.count("*").alias("times"))
+    dated = date_books(times, cut_lineage(counts.pair_counts(coll.clean_rows(spark, base))))
+    return dated.join(volumes, "volume_id").select("volume_id", "pub_year", "pairs", "best_decade", "fit")

@@ -41,6 +41,9 @@ JOBS = {
     "restart_from_counts": (stages.restart_from_counts, stages.RESTART_FROM_COUNTS_SQL),
     "reselect_saved_scores": (stages.reselect_saved_scores, stages.RESELECT_SAVED_SCORES_SQL),
     "collocation_time_scales": (analysis.collocation_time_scales, analysis.COLLOCATION_TIME_SCALES_SQL),
+    "usage_breaks": (analysis.usage_breaks, analysis.USAGE_BREAKS_SQL),
+    "fiction_markers": (corpora.fiction_markers, corpora.FICTION_MARKERS_SQL),
+    "book_dating": (pages.book_dating, pages.BOOK_DATING_SQL),
     "decade_summary": (analysis.decade_summary, analysis.DECADE_SUMMARY_SQL),
     "decade_coverage": (analysis.decade_coverage, analysis.DECADE_COVERAGE_SQL),
     "threshold_sweep": (analysis.threshold_sweep, analysis.THRESHOLD_SWEEP_SQL),

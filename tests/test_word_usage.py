@@ -113,3 +113,34 @@ def test_concordance_lists_every_place(spark):
     found = concordance(pages, spark.createDataFrame([*pairs, *pairs], "decade int, w1 string, w2 string"))
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert found.where(F.col("left_context").isNull() | F.col("right_context").isNull()).count() == 0
+
+
+def test_break_is_the_year_in_which_use_began(spark):
+    from collospark.operators.breaks import usage_breaks
+    # made-up yearly counts: x y starts in 1930, a b is used evenly, 1950 has no occurrences at all
+    rows = [(year, "a", "b", 10) for year in range(1900, 1950)] + [(year, "x", "y", 5) for year in range(1930, 1950)] + [(1950, "x", "y", 0)]
+    pairs = spark.createDataFrame(rows, "year int, w1 string, w2 string, c12 long")
+    found = usage_breaks(pairs, spark.createDataFrame([("x", "y"), ("x", "y")], "w1 string, w2 string")).collect()
+    assert [(r.w1, r.break_year, r.share_before) for r in found] == [("x", 1930, 0.0)] and found[0].share_since == pytest.approx(100 / 300)
+    only = pairs.where("year = 1940")
+    assert usage_breaks(only, only).count() == 0
+
+
+def test_markers_change_places_with_the_corpora(spark):
+    from collospark.plans.corpora import marked_pairs
+    rows = [("f", 1900, "once", "upon", 40), ("g", 1900, "once", "upon", 5), ("f", 1900, "a", "b", 60), ("g", 1900, "a", "b", 95),
+            ("f", 1910, "a", "b", 9), ("g", 1910, "c", "d", 0)]                                  # g has nothing in 1910
+    table = spark.createDataFrame(rows, "corpus string, decade int, w1 string, w2 string, match_count long")
+    one, other = ({(r.w1, r.one_count, r.other_count, round(r.log_likelihood, 9), r.typical_of) for r in marked_pairs(table, *names).collect()}
+                  for names in (("f", "g"), ("g", "f")))
+    assert {(r[0], r[4]) for r in one} == {("once", "f"), ("a", "g")} and other == {(w, b, a, g, t) for w, a, b, g, t in one}
+
+
+def test_books_are_dated_by_their_pairs(spark):
+    from collospark.plans.pages import date_books
+    stats = [(1800, "thou", "art", 8), (1800, "a", "b", 2), (1900, "motor", "car", 5), (1900, "a", "b", 5), (1910, "a", "b", 1), (1910, "motor", "car", 1)]
+    books = [(1, "thou", "art", 3), (1, "a", "b", 1), (2, "motor", "car", 2), (3, "un", "known", 4), (4, "a", "b", 1)]
+    got = {r.volume_id: r for r in date_books(spark.createDataFrame(books, "volume_id long, w1 string, w2 string, times long"),
+                                              spark.createDataFrame(stats, "decade int, w1 string, w2 string, c12 long")).collect()}
+    assert {i: (r.pairs, r.best_decade) for i, r in got.items()} == {1: (4, 1800), 2: (2, 1900), 4: (1, 1900)}     # ties go to the earliest
+    assert got[2].fit == pytest.approx(2 * np.log((5 / 10 + 6 / 22) / 2))
