@@ -31,6 +31,7 @@ FIT_TEXTS = 10_000
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 CHANCE = 0.05
 CLEAN_COST = 5               # toxic texts that a feature must mark for each clean text that holds it
+PURE = 0.95                  # least share of toxic texts among those that hold a telling feature
 HELD_OUT = 5
 
 # Letters that a digit or symbol can stand for in disguised spelling.
@@ -203,8 +204,8 @@ def fit(docs: DataFrame, labels: DataFrame, fit_texts: int = FIT_TEXTS) -> Toxic
 
     Every feature is kept that marks so many different toxic texts, and hardly
     any clean one, that it can't be chance given how many features there are.
-    Texts that share their smallest feature count once, as they are mostly
-    copies of each other.
+    Texts whose features share the smallest values under three orders are
+    mostly copies of each other and count once.
     """
     costs = character_costs(docs)
     labels = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -215,12 +216,13 @@ def fit(docs: DataFrame, labels: DataFrame, fit_texts: int = FIT_TEXTS) -> Toxic
     n, n_toxic = held.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     if not n_toxic:
         return ToxicityModel(costs, np.zeros(0, np.uint64), np.zeros(0), 0.0)
-    n, n_toxic = held.groupBy(F.array_min("features").alias("text")).agg(F.max("toxic").alias("toxic")).agg(F.count("*"), F.sum("toxic")).first()
-    each = held.select("doc_id", "toxic", F.array_min("features").alias("text"), F.explode("features").alias("feature"))
-    counts = cut_lineage(each.groupBy("feature", "text").agg(F.max("toxic").alias("toxic"))
-                         .groupBy("feature").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")))
+    smallest = F.xxhash64(F.array_min("features"), F.array_max("features"), F.array_min(F.transform("features", lambda x: F.xxhash64(x))))
+    held = cut_lineage(held.groupBy(smallest.alias("text")).agg(F.max("toxic").alias("toxic"), F.min_by("features", "doc_id").alias("features")))
+    n, n_toxic = held.agg(F.count("*"), F.sum("toxic")).first()
+    each = held.select("text", "toxic", F.explode("features").alias("feature"))
+    counts = cut_lineage(each.groupBy("feature").agg(F.sum("toxic").alias("bad"), F.count("*").alias("all")))
     least = math.log(max(counts.where("all > 3").count(), 2) / CHANCE) / max(math.log(n / n_toxic), 0.1)
-    telling = cut_lineage(counts.where((F.col("bad") - CLEAN_COST * (F.col("all") - F.col("bad")) >= least) & (F.col("bad") >= 0.8 * F.col("all"))))
+    telling = cut_lineage(counts.where((F.col("bad") - CLEAN_COST * (F.col("all") - F.col("bad")) >= least) & (F.col("bad") >= PURE * F.col("all"))))
     marked = each.join(telling.select("feature"), "feature").where("toxic = 1").select("text").distinct().count()
     chosen = {r["feature"]: (r["bad"] + 1) / (r["all"] + 2) for r in telling.collect()}          # from a bounded sample
     order = sorted(chosen, key=lambda f: f % (1 << 64))
