@@ -31,6 +31,8 @@ from collospark.session import cut_lineage
 LENGTH = 35
 ANCHOR_WORDS = 12
 WORDS_PER_SHARD = 300_000
+CROWD = 50_000          # segments from which an anchor's are dealt to several tasks
+CROWD_PARTS = 64
 
 
 class SuffixAutomaton:
@@ -214,6 +216,16 @@ def repeated_windows(segments: DataFrame, length: int, words_per_shard: int = WO
     return matched.unionByName(windows.join(often, "window").select("anchor", "segment", "first", F.col("first").alias("last")))
 
 
+def of_anchors(found: DataFrame, often: DataFrame, crowd: int = CROWD) -> DataFrame:
+    """The segments whose anchor is in often (anchor, n); those of an anchor with over ``crowd`` are spread over many tasks."""
+    # at most one such anchor for each ``crowd`` segments
+    crowded = F.broadcast(often.where(F.col("n") > crowd).select("anchor", F.lit(CROWD_PARTS).alias("parts")))
+    dealt = (found.join(crowded, "anchor", "left")
+             .withColumn("part", F.when(F.col("parts").isNotNull(), F.pmod(F.xxhash64("row", "start"), "parts")).otherwise(F.lit(0)).cast("int")))
+    last = F.when(F.col("n") > crowd, F.lit(CROWD_PARTS - 1)).otherwise(F.lit(0))
+    return dealt.join(often.select("anchor", F.explode(F.sequence(F.lit(0), last)).alias("part")), ["anchor", "part"]).select(*found.columns)
+
+
 def _remove(length: int, with_text: bool):
     """Drop the words of each text that its repeated windows cover."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,14 +269,15 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, with_text: b
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn("row", F.xxhash64("doc_id", "text"))
     # read twice: cheaper than to store one row per dozen words of the corpus
     found = rows.select("row", "text").mapInArrow(_segments(length), "row long, anchor long, segment long, start int, windows int")
-    often = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    found = cut_lineage(found.join(often, "anchor"))
+    often = tables.store(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
+    found = tables.store(of_anchors(found, often))
     kinds = (found.groupBy("anchor", "segment")
              .agg(F.count("*").alias("times"), F.min(F.struct("row", "start", "windows")).alias("at")))
     wanted = (kinds.select("at.row", F.struct("anchor", "segment", "times", "at.start", "at.windows").alias("w"))
               .groupBy("row").agg(F.collect_list("w").alias("wanted")))
     texts = rows.select("row", "text").join(wanted, "row").dropDuplicates(["row"])
-    segments = cut_lineage(texts.select("text", "wanted").mapInArrow(
+    # as Parquet, whose dictionaries hold each word's hash once
+    segments = tables.store(texts.select("text", "wanted").mapInArrow(
         _segment_words(length), "anchor long, segment long, times long, words array<long>"))
     repeated = repeated_windows(segments, length)
     spans = (found.join(repeated, ["anchor", "segment"])
