@@ -73,17 +73,19 @@ def _shingle_parts(parts: int):
         times = np.diff(np.append(first, len(found)))
         shared = np.repeat(times > 1, times)
         token, owner = found[first], np.where(times > 1, SHARED, owners[first].astype(np.uint16))
-        cuts = np.arange(parts + 1, dtype=np.float64) * (2.0 ** 48 / parts)
-        # 32 bits tell the shingles of one range apart well enough: a mix-up only keeps a document in the join
-        short = ((token - cuts[np.searchsorted(cuts, token, side="right") - 1].astype(np.uint64)) * np.uint64(parts) >> np.uint64(16)).astype(np.uint32)
-        at, at_all = np.searchsorted(token, cuts), np.searchsorted(found, cuts)
-        at[-1], at_all[-1] = len(token), len(found)
-        rows = {"part": [], "token": [], "owner": [], "sets": [], "here": []}
-        for p in range(parts):
+        place, place_all = (np.floor(x * (parts / 2.0 ** 48)).astype(np.int64) for x in (token, found))
+        # a part gets the sets that its shingles name and no others, and no row at all without shingles
+        filled, at = np.unique(place, return_index=True)
+        at, at_all = np.append(at, len(token)), np.append(np.searchsorted(place_all, filled), len(found))
+        rows = {"part": filled, "token": [], "owner": [], "sets": [], "here": []}
+        for p in range(len(filled)):
             own, everyone = slice(at[p], at[p + 1]), slice(at_all[p], at_all[p + 1])
-            here = np.bincount(owners[everyone][shared[everyone]], minlength=len(sets)).astype(np.uint32)
-            for name, value in zip(rows, (p, short[own].tobytes(), owner[own].tobytes(), sets.tobytes(), here.tobytes())):
-                rows[name].append(value)
+            named, number = np.unique(owners[everyone], return_inverse=True)
+            here = np.bincount(number[shared[everyone]], minlength=len(named)).astype(np.uint32)
+            local = np.where(owner[own] == SHARED, SHARED, np.searchsorted(named, owner[own]).astype(np.uint16))
+            # 32 bits tell the shingles of one part apart well enough: a mix-up only keeps a document in the join
+            for name, value in zip(list(rows)[1:], (token[own].astype(np.uint32), local, sets[named], here)):
+                rows[name].append(value.tobytes())
         return pa.RecordBatch.from_arrays(
             [pa.array(rows["part"], pa.int32()), *(pa.array(rows[k], pa.binary()) for k in list(rows)[1:])], list(rows))
 
