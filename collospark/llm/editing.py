@@ -153,18 +153,18 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
     come last; rows that share an id follow each other by text.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    rows = rows.withColumn("place", F.coalesce(F.col("doc_id"), F.lit(-(1 << 63))).cast("double"))
+    # doubles can't tell large ids apart, so they only choose the range; the order is that of the ids
+    rows = rows.withColumn("place", F.coalesce("doc_id", F.lit(-(1 << 63)))).withColumn("rough", F.col("place").cast("double"))
     facts = rows.agg(F.sum(F.length("text")), F.count("*")).first()
     parts = tables.count_parts(facts[0], CHARS_PER_WALK)
-    cuts = rows.approxQuantile("place", [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 and facts[1] else []
-    rows = Bucketizer(splits=[float("-inf"), *sorted(set(cuts)), 1e300, float("inf")], inputCol="place", outputCol="range").transform(rows)
+    cuts = rows.approxQuantile("rough", [i / parts for i in range(1, parts)], 0.2 / parts) if parts > 1 and facts[1] else []
+    rows = Bucketizer(splits=[float("-inf"), *sorted(set(cuts)), 1e300, float("inf")], inputCol="rough", outputCol="range").transform(rows).drop("rough")
     # the first document of each range also goes to the range before it, as a guest
     tops = {r["range"]: r["top"] for r in rows.groupBy("range").agg(F.max("place").alias("top")).collect()}  # a row per range
     held = sorted(tops)
     guests = [(tops[r], held[(i + 1) % len(held)]) for i, r in enumerate(held)] if len(held) > 1 else []
-    guests = F.broadcast(docs.sparkSession.createDataFrame(guests, "place double, to double"))
-    first = rows.where(F.col("place").isin([g for g in tops.values()])) if held else rows
-    visiting = (first.groupBy("doc_id", "place").agg(F.min("text").alias("text")).join(guests, "place")
+    guests = F.broadcast(docs.sparkSession.createDataFrame(guests, "place long, to double"))
+    visiting = (rows.join(guests, "place").groupBy("doc_id", "place", "to").agg(F.min("text").alias("text"))
                 .select("doc_id", "text", "place", F.col("to").alias("range"), F.lit(1).alias("guest")))
     return (rows.withColumn("guest", F.lit(0)).unionByName(visiting).repartition(parts, "range").groupBy("range")
             .applyInArrow(_compare_with_next, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
