@@ -25,6 +25,9 @@ PLACEHOLDER = r"(?i)(example|sample|dummy|placeholder|changeme|xxxx|your[_-])"
 TEST_PATH = r"(?i)(test|example|sample|fixture|mock|docs?/)"
 #: Public formats of issued keys.
 ISSUED = r"^(AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^sk_live_[A-Za-z0-9]{16,}$|^AIza[A-Za-z0-9_-]{35}$"
+#: Words of the web addresses among the identifiers that are no secrets.
+PATH_WORDS = ["articles", "posts", "news", "docs", "images", "about", "some", "title", "here", "with", "more", "index"]
+IDENTIFIERS = 200        # examples of each kind of identifier
 FIT_FINDINGS = 20_000    # most labelled findings that the forest is fitted on
 WORD_TEXTS = 3           # a dictionary word occurs at least so often
 FEATURES = ["size", "digits", "changes", "distinct", "covered", "test_path", "named", "assigned", "placeholder"]
@@ -57,7 +60,7 @@ def with_features(candidates: DataFrame, words: DataFrame) -> DataFrame:
     """candidates plus the forest's features."""
     text = F.col("secret")
     flag = lambda c: F.coalesce(c.cast("double"), F.lit(0.0))
-    parts = (candidates.select("secret", F.explode(F.regexp_extract_all(F.lower("secret"), F.lit("[a-z]{3,12}"), F.lit(0))).alias("word"))
+    parts = (candidates.select("secret", F.explode(F.regexp_extract_all(F.lower(F.regexp_replace("secret", "(?<=[a-z])(?=[A-Z])", " ")), F.lit("[a-z]{3,12}"), F.lit(0))).alias("word"))
              .distinct().join(words, "word").groupBy("secret").agg(F.sum(F.length("word")).alias("known")))
     return candidates.join(parts, "secret", "left").withColumns({
         "size": F.length(text).cast("double"),
@@ -72,6 +75,17 @@ def with_features(candidates: DataFrame, words: DataFrame) -> DataFrame:
     }).drop("known")
 
 
+def identifiers(spark: SparkSession, each: int = IDENTIFIERS) -> DataFrame:
+    """(path, before, secret): made-up UUIDs, commit hashes and dated web addresses, which are long and mixed but public."""
+    code = F.sha1(F.col("id").cast("string"))
+    word = lambda i: F.element_at(F.array(*map(F.lit, PATH_WORDS)), F.pmod(F.hash("id", F.lit(i)), F.lit(len(PATH_WORDS))) + 1)
+    kinds = F.array(
+        code, F.regexp_replace(F.substring(code, 1, 32), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"),
+        F.concat(F.lit("/"), word(0), F.lit("/"), 1990 + F.pmod("id", F.lit(40)), F.lit("/0"), 1 + F.pmod("id", F.lit(9)), F.lit("/"),
+                 F.concat_ws("-", word(1), word(2), word(3))))
+    return spark.range(each).select(F.lit("").alias("path"), F.lit("see ").alias("before"), F.explode(kinds).alias("secret"))
+
+
 def format_label() -> Column:
     """1 for keys in an issued format or assigned to a secret's name, 0 for plain numbers and placeholders, else null."""
     named = (F.col("named") == 1) & (F.col("assigned") == 1) & (F.col("digits") > 0)
@@ -100,11 +114,15 @@ def find_secrets(docs: DataFrame, findings: DataFrame | None = None) -> DataFram
 
     ``findings`` are labelled candidates (path, before, secret, label).
     Without them the candidates in public key formats and plain numbers of
-    docs itself serve as such.  Null and empty texts hold no secrets.
+    docs itself serve as such, beside made-up public identifiers.  Null and empty texts hold no secrets.
     """
     words = cut_lineage(corpus_words(docs))
     candidates = cut_lineage(with_features(find_candidates(docs), words))
-    labelled = with_features(findings, words) if findings is not None else candidates.withColumn("label", format_label())
+    if findings is not None:
+        labelled = with_features(findings, words)
+    else:
+        public = with_features(identifiers(docs.sparkSession), words).withColumn("label", F.lit(0.0))
+        labelled = candidates.withColumn("label", format_label()).unionByName(public, allowMissingColumns=True)
     return judge(candidates, labelled).select("doc_id", "secret", "before")
 
 
