@@ -39,7 +39,8 @@ ID_BITS = 16
 
 # White space beside a space: only then does a token reach over the space.
 _BESIDE = re.compile(r"\s(?: |\Z)| \s")
-_STRETCH = re.compile(r" \s*(?:\S+(?:[^\S ]\s*)?)*")
+# A single space at the end of a text stays with the stretch before it: B has no tokens for an empty one.
+_STRETCH = re.compile(r" \s*(?:\S+(?:[^\S ]\s*)?)*(?: \Z)?")
 
 
 def shared_ends(a: np.ndarray, b: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 A_FILE, B_FILE = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
 
 # Invented texts with white space of all kinds, marks that look special, other scripts and a text that B changes.
-TEXTS = ["the cat sat on the mat", "the cat sat on the mat", "a   b\n\n  c", "  lead", "trail  ", " x \n y \n\n z", "tab\t tab\r\n", "it's 12  34's ..  !!",
+TEXTS = ["the cat sat on the mat", "the cat sat on the mat", "a   b\n\n  c", "  lead", "trail  ", "one space after ", "dot. ", " x \n y \n\n z", "tab\t tab\r\n", "it's 12  34's ..  !!",
          "▁marked ▁ text", "é́ ﬁ 東京 \U0001F600 ok", "<|endoftext|> <s> </s> <0x41>", "\x00 \x1c a\x1d  y", "日本語 テキスト",
          "\n", " ", "", None, "unbroken" * 400, " ".join(random.Random(5).choices(["alpha", "beta,", "gam\nma", "12.5", "été"], k=4000))]
 
