@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +38,8 @@ TOKENS_PER_PART = 3_000_000
 VERIFY_COST = 50.0
 #: Longest extension of a prefix that is weighed.
 MOST_MATCHES = 16
+#: Shingles and documents whose prefixes are chosen at once; they bound the memory of a task.
+SHINGLES_AT_ONCE, DOCUMENTS_AT_ONCE = 1 << 18, 1 << 12
 #: New leaders are tried while the closing pass would try more pairs than this for each posting,
 #: and while the last leaders spared it at least this share of them.
 PAIRS_PER_POSTING, WORTH_REPEATING = 2, 0.1
@@ -159,29 +162,31 @@ def _choose_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     Each known shingle flips one bit of the sketch, so two sketches differ in
     no more bits than their sets differ in shingles.
     """
-    bits = 64 * len(SKETCH)
+    bits, matches = 64 * len(SKETCH), np.arange(1, MOST_MATCHES + 1)
     for batch in batches:
-        ids, sizes, known, needs, tokens, sketches = [], [], [], [], [], []
-        for doc, n, ranked in zip(*(batch.column(c).to_pylist() for c in ("id", "n", "ranked"))):
-            overlap = -(-PERCENT * n // 100)
-            spend = np.cumsum([r["df"] for r in ranked], dtype=np.float64)
-            best = None
-            for m in range(1, min(MOST_MATCHES, overlap) + 1):
-                length = n - overlap + m - (n - len(ranked))
-                cost = 0.0 if length <= 0 else spend[length - 1] * (1 + VERIFY_COST / m)
-                if best is None or cost < best[0]:
-                    best = (cost, m, max(0, length))
-            chosen = [r["token"] for r in ranked[:best[2]]]
-            ids += [doc] * len(chosen)
-            sizes += [n] * len(chosen)
-            known += [len(ranked)] * len(chosen)
-            needs += [best[1]] * len(chosen)
-            tokens += chosen
-            flips = np.bincount(np.array([r["token"] for r in ranked], dtype=np.int64) % bits, minlength=bits)
-            sketches += [np.packbits(flips % 2 == 1).view(np.int64)] * len(chosen)
-        sketch = np.array(sketches, dtype=np.int64).reshape(-1, len(SKETCH)).T
-        yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (ids, sizes, known, needs, tokens, *sketch)],
-                                         ["id", "n", "known", "matches", "token", *SKETCH])
+        upto = np.concatenate([[0], np.cumsum(pc.list_value_length(batch.column("ranked")).to_numpy(zero_copy_only=False))])
+        at = 0
+        while at < batch.num_rows:
+            # so many documents at a time that their shingles fit into little memory
+            to = int(np.searchsorted(upto, upto[at] + SHINGLES_AT_ONCE, side="right")) - 1
+            to = min(max(at + 1, to), at + DOCUMENTS_AT_ONCE)
+            part, bounds = batch.slice(at, to - at), upto[at:to + 1] - upto[at]
+            at = to
+            ids, n = (part.column(c).to_numpy() for c in ("id", "n"))
+            ranked = part.column("ranked").flatten()
+            df, token = (ranked.field(c).to_numpy() for c in ("df", "token"))
+            known, overlap = np.diff(bounds), -(-PERCENT * n // 100)
+            length = np.maximum(0, (known - overlap)[:, None] + matches)
+            spend = np.concatenate([[0.0], np.cumsum(df, dtype=np.float64)])
+            cost = (spend[np.minimum(bounds[:-1, None] + length, len(df))] - spend[bounds[:-1], None]) * (1 + VERIFY_COST / matches)
+            best = np.where(matches <= overlap[:, None], cost, np.inf).argmin(axis=1)
+            owner = np.repeat(np.arange(len(ids)), known)
+            flips = np.bincount(owner * bits + token % bits, minlength=len(ids) * bits).reshape(-1, bits)
+            sketch = np.packbits(flips % 2 == 1, axis=1).view(np.int64)
+            chosen = np.arange(len(token)) - bounds[owner] < length[owner, best[owner]]
+            owner = owner[chosen]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (
+                ids[owner], n[owner], known[owner], matches[best[owner]], token[chosen], *sketch[owner].T)], ["id", "n", "known", "matches", "token", *SKETCH])
 
 
 def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
