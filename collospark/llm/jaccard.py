@@ -116,30 +116,48 @@ def _shingle_parts(parts: int):
     return run
 
 
-def _count_repeated(table: pa.Table) -> pa.Table:
-    """(set_id, repeated): how many shingles of this hash range each set shares with another set.
+def _count_repeated(parts: int):
+    """Per range of sets (bucket, sets, repeated): how many shingles of this hash range each set shares with another set.
 
-    A set that was sent by several tasks may be counted more than once, which
-    only keeps it in the join.
+    The counts are packed, so that the rows don't multiply with the hash ranges
+    that a set's shingles fall into.  A set that was sent by several tasks may
+    be counted more than once, which only keeps it in the join.
     """
-    tokens, owners, local = [], [], []
-    for token, owner, sets, here in zip(*(table.column(c).to_pylist() for c in ("token", "owner", "sets", "here"))):
-        sets, here = np.frombuffer(sets, np.uint64), np.frombuffer(here, np.uint32)
-        owner = np.frombuffer(owner, np.uint16)
-        tokens.append(np.frombuffer(token, np.uint32))
-        owners.append(np.where(owner == SHARED, np.uint64(0), np.append(sets, np.uint64(0))[np.minimum(owner, len(sets))]))
-        local.append((sets[here > 0], here[here > 0]))
-    token, owner = np.concatenate(tokens), np.concatenate(owners)
-    order = np.argsort(token, kind="stable")
-    token, owner = token[order], owner[order]
-    first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if len(token) else np.zeros(0, int)
-    if len(first):
-        low, high = np.minimum.reduceat(owner, first), np.maximum.reduceat(owner, first)
-        known = np.repeat((low != high) | (high == 0), np.diff(np.append(first, len(token)))) & (owner != 0)
-        sets, counts = np.unique(owner[known], return_counts=True)
-        local.append((sets, counts))
-    sets = np.concatenate([a for a, _ in local])
-    counts = np.concatenate([b.astype(np.int64) for _, b in local])
+    def run(table: pa.Table) -> pa.Table:
+        tokens, owners, local = [], [], []
+        for row in range(len(table)):
+            token, owner, sets, here = (np.frombuffer(table.column(c)[row].as_buffer(), kind) for c, kind in (
+                ("token", np.uint32), ("owner", np.uint16), ("sets", np.uint64), ("here", np.uint32)))
+            tokens.append(token)
+            owners.append(np.where(owner == SHARED, np.uint64(0), np.append(sets, np.uint64(0))[np.minimum(owner, len(sets))]))
+            local.append((sets[here > 0], here[here > 0]))
+        token, owner = np.concatenate(tokens), np.concatenate(owners)
+        order = np.argsort(token, kind="stable")
+        token, owner = token[order], owner[order]
+        first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if len(token) else np.zeros(0, int)
+        if len(first):
+            low, high = np.minimum.reduceat(owner, first), np.maximum.reduceat(owner, first)
+            known = np.repeat((low != high) | (high == 0), np.diff(np.append(first, len(token)))) & (owner != 0)
+            local.append(np.unique(owner[known], return_counts=True))
+        sets, counts = _added_up(local)
+        bucket = np.floor(sets * (parts / 2.0 ** 64)).astype(np.int64)
+        filled, at = np.unique(bucket, return_index=True)
+        cuts = list(zip(at, np.append(at[1:], len(sets))))
+        return pa.table({"bucket": pa.array(filled, pa.int32()), "sets": pa.array([sets[s:e].tobytes() for s, e in cuts], pa.binary()),
+                         "repeated": pa.array([counts[s:e].astype(np.uint32).tobytes() for s, e in cuts], pa.binary())})
+    return run
+
+
+def _added_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """(sets, counts): the ascending distinct sets with the sum of their counts."""
+    sets, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *(s for s, _ in counted)]), return_inverse=True)
+    return sets, np.bincount(place, np.concatenate([np.zeros(0), *(c for _, c in counted)]), len(sets)).astype(np.int64)
+
+
+def _add_repeated(table: pa.Table) -> pa.Table:
+    """(set_id, repeated) of every set of one bucket, over all hash ranges."""
+    sets, counts = _added_up([(np.frombuffer(s.as_buffer(), np.uint64), np.frombuffer(c.as_buffer(), np.uint32))
+                              for s, c in zip(table.column("sets"), table.column("repeated"))])
     return pa.table({"set_id": sets.view(np.int64), "repeated": counts})
 
 
@@ -265,8 +283,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
               .agg(F.min("doc_id").alias("id"), F.max("n_shingles").alias("n")))
     parts = tables.count_parts(sets.agg(F.sum("n_shingles")).first()[0], TOKENS_PER_PART)
     repeated = (docs.mapInArrow(_shingle_parts(parts), "part int, token binary, owner binary, sets binary, here binary")
-                .repartition(parts, "part").groupBy("part").applyInArrow(_count_repeated, "set_id long, repeated long")
-                .groupBy("set_id").agg(F.sum("repeated").alias("repeated")))
+                .repartition(parts, "part").groupBy("part").applyInArrow(_count_repeated(parts), "bucket int, sets binary, repeated binary")
+                .groupBy("bucket").applyInArrow(_add_repeated, "set_id long, repeated long"))
     able = groups.join(repeated, "set_id").where(100 * F.col("repeated") >= PERCENT * F.col("n"))
     texts = docs.join(able.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     members = cut_lineage(texts.mapInArrow(_members, "id long, n long, tokens array<long>").where("n > 0")
