@@ -69,25 +69,24 @@ def pagerank(edges: DataFrame, group=("decade",), damping: float = DAMPING,
     loops = (e.where(F.col("src") == F.col("dst")).join(outdeg, [*group, "src"])
              .select(*group, F.col("src").alias("word"), F.col("deg").alias("loop_deg")))
     base = (nodes.join(count, group).join(loops, [*group, "word"], "left")
-            .select(*group, "word", (1.0 / F.col("N")).alias("t"),
+            .select(*group, "word", F.monotonically_increasing_id().alias("id"), (1.0 / F.col("N")).alias("t"),
                     F.when(F.col("loop_deg").isNotNull(), 1.0 - damping / F.col("loop_deg"))
                     .otherwise(1.0).alias("keep")))
     base = cut_lineage(base)
+    # The rounds move only numbers: words stand in base, and each has its id there.
+    ends = [base.select(*group, F.col("word").alias(end), F.col("id").alias(f"{end}_id")) for end in ("src", "dst")]
     flow = cut_lineage(e.where(F.col("src") != F.col("dst")).join(outdeg, [*group, "src"])
-                       .select(*group, "src", "dst", (damping / F.col("deg")).alias("w")))
-    y = base.select(*group, "word", (F.col("t") / F.col("keep")).alias("y"))
-    y = cut_lineage(y)
+                       .join(ends[0], [*group, "src"]).join(ends[1], [*group, "dst"])
+                       .select("src_id", "dst_id", (damping / F.col("deg")).alias("w")))
+    y = cut_lineage(base.select("id", "t", "keep", (F.col("t") / F.col("keep")).alias("y")))
     delta = 1.0
     while delta is not None and delta > tol:
-        inflow = (flow.join(y.withColumnRenamed("word", "src"), [*group, "src"])
-                  .groupBy(*group, "dst").agg(F.sum(F.col("w") * F.col("y")).alias("in"))
-                  .withColumnRenamed("dst", "word"))
-        new = (base.join(inflow, [*group, "word"], "left")
-               .select(*group, "word",
-                       ((F.col("t") + F.coalesce("in", F.lit(0.0))) / F.col("keep")).alias("y")))
-        new = cut_lineage(new)
-        delta = (new.join(y.withColumnRenamed("y", "old"), [*group, "word"])
-                 .agg(F.max(F.abs(F.col("y") - F.col("old")) / F.col("y")).alias("d")).first()["d"])
-        y = new
-    total = y.groupBy(*group).agg(F.sum("y").alias("s"))
-    return y.join(total, group).select(*group, "word", (F.col("y") / F.col("s")).alias("rank"))
+        inflow = (flow.join(y.select(F.col("id").alias("src_id"), "y"), "src_id")
+                  .groupBy(F.col("dst_id").alias("id")).agg(F.sum(F.col("w") * F.col("y")).alias("in")))
+        y = cut_lineage(y.join(inflow, "id", "left")
+                        .select("id", "t", "keep", F.col("y").alias("old"),
+                                ((F.col("t") + F.coalesce("in", F.lit(0.0))) / F.col("keep")).alias("y")))
+        delta = y.agg(F.max(F.abs(F.col("y") - F.col("old")) / F.col("y")).alias("d")).first()["d"]
+    ranks = base.select(*group, "word", "id").join(y.select("id", "y"), "id")
+    total = ranks.groupBy(*group).agg(F.sum("y").alias("s"))
+    return ranks.join(total, group).select(*group, "word", (F.col("y") / F.col("s")).alias("rank"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from collospark.operators import approx, graph, ranking
 from collospark.plans import approximate
 from collospark.plans import collocations as coll
+from collospark.session import cut_lineage
 from tests.conftest import data_dir, duck
 
 
@@ -87,6 +88,13 @@ def test_pagerank_against_power_iteration(spark):
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-9)
 
 
+def test_pagerank_rounds_move_only_numbers(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: kept.append({t for _, t in df.dtypes}) or cut_lineage(df))
+    graph.pagerank(spark.createDataFrame([(2000, "a", "b"), (2000, "b", "a"), (2000, "b", "c")], "decade int, w1 string, w2 string"))
+    assert len(kept) > 4 and all(types <= {"bigint", "double"} for types in kept[1:])
+
+
 def test_collocation_graph_components(spark):
     folder = data_dir("sf0.01")
     sel = duck(folder).execute(coll.EXTRACT_COLLOCATIONS_SQL).fetchall()
