@@ -132,8 +132,11 @@ def _count_repeated(parts: int):
             owners.append(np.where(owner == SHARED, np.uint64(0), np.append(sets, np.uint64(0))[np.minimum(owner, len(sets))]))
             local.append((sets[here > 0], here[here > 0]))
         token, owner = np.concatenate(tokens), np.concatenate(owners)
+        del tokens, owners                                     # a range is large, and several tasks share a machine
         order = np.argsort(token, kind="stable")
-        token, owner = token[order], owner[order]
+        token = token[order]
+        owner = owner[order]
+        del order
         first = np.flatnonzero(np.concatenate([[True], token[1:] != token[:-1]])) if len(token) else np.zeros(0, int)
         if len(first):
             low, high = np.minimum.reduceat(owner, first), np.maximum.reduceat(owner, first)
