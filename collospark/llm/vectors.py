@@ -132,6 +132,11 @@ class SmallWorld:
         return self._beam(queries, start, self.layers[-1][1], width)
 
 
+def _crowded(near: np.ndarray, least: float) -> np.ndarray:
+    """Queries whose beam is half full of links, so that there may be more than it holds."""
+    return near[:, near.shape[1] // 2] >= least - MARGIN
+
+
 def linked_pairs(index: SmallWorld, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """(query, vector) of every pair found with a cosine of at least ``least``."""
     n = len(index.vectors)
@@ -143,11 +148,12 @@ def linked_pairs(index: SmallWorld, queries: np.ndarray, least: float) -> tuple[
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
     cosine = least + (1 - least) / 10
     sample = np.concatenate([sample, held * cosine + aside * (1 - cosine ** 2) ** 0.5]).astype(np.float32)
-    truth = (sample @ index.vectors.T >= least).sum()
+    truth = (sample @ index.vectors.T >= least).sum(axis=1)
     width = FIRST_BEAM
     while width < n:
         ids, near = index.search(sample, width)
-        if ((near >= least) & (ids >= 0)).sum() >= RECALL * truth:
+        judged = ~_crowded(near, least)                        # the others are compared with the whole shard anyway
+        if ((near >= least) & (ids >= 0))[judged].sum() >= RECALL * truth[judged].sum():
             break
         width *= 2
     pairs = []
@@ -165,7 +171,7 @@ def _block_pairs(index: SmallWorld, queries: np.ndarray, left: np.ndarray, least
             pairs.append((left[query], vector))
             break
         ids, near = index.search(queries[left], width)
-        full = near[:, width // 2] >= least - MARGIN          # there may be more links than the beam holds
+        full = _crowded(near, least)
         query, place = np.nonzero((near >= least - MARGIN) & (ids >= 0) & ~full[:, None])
         pairs.append((left[query], ids[query, place]))
         left, width = left[full], n
