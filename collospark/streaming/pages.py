@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from collospark.functions.text import decade_of
 from collospark.operators import filters
@@ -18,9 +14,11 @@ from collospark.sources.pages import adjacent_pairs, tokens
 from collospark.streaming import merged_counts
 
 LATE_AFTER_HOURS = 24.0
-SIGNED_PAGE = ("page_id bigint, volume_id bigint, scanned_at timestamp, ingested_at timestamp, "
-               "text string, sign int")
-CHOSEN_STATE = "volume_id bigint, scanned_at timestamp, ingested_at timestamp, text string"
+#: Columns of a delivery, in the order that decides which of a page's deliveries is the first.
+FIRST = ("ingested_at", "scanned_at", "text", "volume_id")
+#: What the aggregates of first_deliveries keep for a page, in their order.
+FIRST_STATE = ("struct<first: struct<ingested_at: timestamp, scanned_at: timestamp, text: string, volume_id: bigint, "
+               "came: timestamp>, from: timestamp, to: timestamp>")
 
 
 def page_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -93,48 +91,50 @@ def read_scan_window_counts(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- first delivery per page
 
-def _first_delivery_state(key, batches: Iterator[pd.DataFrame], state: GroupState):
-    """Keep the page's earliest delivery; emit it, and retract one it replaces."""
-    best = None
-    for pdf in batches:
-        pdf = pdf.sort_values(["ingested_at", "scanned_at", "text"], kind="stable")
-        top = pdf.iloc[0]
-        cand = (top["ingested_at"], top["scanned_at"], top["text"])
-        if best is None or cand < (best["ingested_at"], best["scanned_at"], best["text"]):
-            best = top
-    old = None
-    if state.exists:
-        vol, scanned, ingested, text = state.get
-        old = {"volume_id": vol, "scanned_at": pd.Timestamp(scanned),
-               "ingested_at": pd.Timestamp(ingested), "text": text}
-    rows = []
-    if best is not None:
-        new_key = (pd.Timestamp(best["ingested_at"]), pd.Timestamp(best["scanned_at"]), best["text"])
-        if old is None or new_key < (old["ingested_at"], old["scanned_at"], old["text"]):
-            if old is not None:
-                rows.append({"page_id": key[0], **old, "sign": -1})
-            rows.append({"page_id": key[0], "volume_id": best["volume_id"],
-                         "scanned_at": best["scanned_at"], "ingested_at": best["ingested_at"],
-                         "text": best["text"], "sign": 1})
-            state.update((int(best["volume_id"]), pd.Timestamp(best["scanned_at"]).to_pydatetime(),
-                          pd.Timestamp(best["ingested_at"]).to_pydatetime(), best["text"]))
-    if rows:
-        yield pd.DataFrame(rows)[["page_id", "volume_id", "scanned_at", "ingested_at", "text",
-                                  "sign"]]
+def first_deliveries(pages: DataFrame) -> DataFrame:
+    """The first delivery of every page that a batch brings: earliest ingested_at, then scanned_at, then smallest text.
 
+    No watermark: late deliveries are never dropped, and the state holds one
+    row per page.  ``fresh`` says that the delivery came with this batch, and
+    ``known`` that the page was delivered before it.  Write the result in
+    update mode, through :func:`signed_deliveries`.
+    """
+    now = F.current_timestamp()                      # one moment per batch, the same when the batch is repeated
+    best = pages.withColumn("came", now).groupBy("page_id").agg(
+        F.min(F.struct(*FIRST, "came")).alias("first"), F.min("came").alias("from"), F.max("came").alias("to"))
+    return best.select("page_id", *[f"first.{name}" for name in FIRST], (F.col("first.came") == now).alias("fresh"),
+                       ((F.col("from") != now) | (F.col("to") != now)).alias("known"))
 
-def first_deliveries(pages: DataFrame) -> DataFrame:
-    """Signed page rows: +1 when a page's first delivery is seen, -1 when it is replaced.
 
-    Per page_id the state keeps the delivery with the earliest ingested_at,
-    then scanned_at, then smallest text.  In a stream ordered by arrival a
-    page is counted on its first delivery and later ones are ignored; a
-    delivery that sorts before the kept one retracts it.  No watermark: late
-    deliveries are never dropped, and the state holds one row per page.
+def signed_deliveries(fresh: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
+    """Signed page rows of one batch: +1 for a page's new first delivery, -1 for the one it replaces.
+
+    In a stream ordered by arrival nothing is replaced.  Otherwise the replaced
+    deliveries are read from the state that the batch before left in
+    ``checkpoint``.
     """
-    return (pages.groupBy("page_id")
-            .applyInPandasWithState(_first_delivery_state, SIGNED_PAGE, CHOSEN_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
+    signed = fresh.select("page_id", *FIRST, "sign")
+    beaten = fresh.where("known").select("page_id")
+    if not beaten.limit(1).count():
+        return signed
+    state = fresh.sparkSession.read.format("statestore").option("batchId", batch_id - 1).load(checkpoint)
+    old = (state.select("key.page_id", F.col("value").cast(FIRST_STATE).alias("value"))
+           .select("page_id", *[f"value.first.{name}" for name in FIRST], F.lit(-1).alias("sign")))
+    return signed.unionByName(old.join(beaten, "page_id", "left_semi"))
+
+
+def _merge_signed(pages: DataFrame, checkpoint: str, available_now: bool, merge) -> StreamingQuery:
+    """Call ``merge(signed page rows, batch id)`` for every batch of the stream."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.where("fresh").select("page_id", *FIRST, "known", F.lit(1).alias("sign")).persist()
+        try:
+            merge(signed_deliveries(fresh, batch_id, checkpoint), batch_id)
+        finally:
+            fresh.unpersist()
+
+    writer = (first_deliveries(pages).writeStream.foreachBatch(run).outputMode("update")
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def signed_page_pairs(signed: DataFrame, keep=("scan_date",)) -> DataFrame:
@@ -150,16 +150,14 @@ def start_page_pair_counts(pages: DataFrame, path: str, checkpoint: str,
     """Keep the pair counts of each page's counted delivery merged under ``path``."""
     merger = merged_counts.CountMerger(pages.sparkSession, path)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.groupBy("scan_date", "w1", "w2").agg(F.sum("sign").cast("bigint").alias("occurrences")).persist()
+    def merge(signed: DataFrame, batch_id: int) -> None:
+        changes = signed_page_pairs(signed).groupBy("scan_date", "w1", "w2").agg(F.sum("sign").cast("bigint").alias("occurrences")).persist()
         try:
             merger.merge(changes, batch_id)
         finally:
             changes.unpersist()
 
-    writer = (signed_page_pairs(first_deliveries(pages)).writeStream.foreachBatch(merge).outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _merge_signed(pages, checkpoint, available_now, merge)
 
 
 def read_page_pair_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -180,13 +178,12 @@ def start_streaming_collocations(pages: DataFrame, volumes: DataFrame, stopwords
     """
     years = volumes.where(F.col("pub_year").isNotNull()).select(
         "volume_id", F.col("pub_year").alias("year"))
-    signed = first_deliveries(pages).join(years, "volume_id")
-    pairs = adjacent_pairs(signed.withColumn("decade", decade_of("year")),
-                           keep=["decade", "sign"])
     spark = pages.sparkSession
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        kept = filters.remove_stopwords(filters.filter_alphabetic(batch), stopwords)
+    def merge(signed: DataFrame, batch_id: int) -> None:
+        dated = signed.join(years, "volume_id").withColumn("decade", decade_of("year"))
+        pairs = adjacent_pairs(dated, keep=["decade", "sign"])
+        kept = filters.remove_stopwords(filters.filter_alphabetic(pairs), stopwords)
         delta = (kept.groupBy("decade", "w1", "w2")
                  .agg(F.sum("sign").cast("bigint").alias("c12")).persist())
         try:
@@ -194,6 +191,4 @@ def start_streaming_collocations(pages: DataFrame, volumes: DataFrame, stopwords
         finally:
             delta.unpersist()
 
-    writer = (pairs.writeStream.foreachBatch(merge).outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return _merge_signed(pages, checkpoint, available_now, merge)

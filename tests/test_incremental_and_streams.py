@@ -103,6 +103,12 @@ def test_first_delivery_wins_and_is_retracted_when_beaten(spark, tmp_path):
     assert sorted((r.page_id, r.delay_hours) for r in alerts) == [(1, 25.0), (2, 72.0)]
 
 
+def test_choosing_first_deliveries_calls_no_python_per_page(spark, tmp_path):
+    chosen = page_jobs.first_deliveries(page_jobs.page_stream(spark, str(tmp_path)))
+    plan = chosen._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 def test_scan_date_is_utc_in_any_session_zone(spark, tmp_path):
     t = dt.datetime(2026, 1, 5, 23, 30)
     schema = "page_id bigint, volume_id bigint, page_no int, scanned_at timestamp, ingested_at timestamp, text string"
