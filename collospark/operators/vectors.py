@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from collospark.functions.scores import pmi
 from collospark.operators.ranking import number_within, top_within
-from collospark.session import require_checkpoint_dir
+from collospark.session import cut_lineage
 
 RANK = 16
 NEIGHBOURS = 10
@@ -38,8 +38,7 @@ def word_vectors(stats: DataFrame, rank: int = RANK, max_iter: int = 10, reg: fl
     Every word of the statistics gets a vector; one that no pair ties to
     others more than chance has only zeros.
     """
-    require_checkpoint_dir(stats.sparkSession)
-    ppmi = stats.withColumn("ppmi", F.greatest(pmi("c12", "c1", "c2", "n"), F.lit(0.0)))
+    ppmi = cut_lineage(stats.select("decade", "w1", "w2", F.greatest(pmi("c12", "c1", "c2", "n"), F.lit(0.0)).alias("ppmi")))
     left = _ids(ppmi.select("decade", F.col("w1").alias("word")), "uid")
     right = _ids(ppmi.select("decade", F.col("w2").alias("word")), "iid")
     ratings = (ppmi.join(left.withColumnRenamed("word", "w1"), ["decade", "w1"])
@@ -57,8 +56,9 @@ def word_vectors(stats: DataFrame, rank: int = RANK, max_iter: int = 10, reg: fl
     both = uf.join(itf, ["decade", "word"], "full_outer").select(
         "decade", "word", F.concat(F.coalesce("lf", zeros), F.coalesce("rf", zeros)).alias("v"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda acc, x: acc + x * x))
-    return both.select("decade", "word",
-                       F.transform("v", lambda x: F.coalesce(F.try_divide(x.cast("double"), norm), F.lit(0.0))).alias("vector"))
+    # the norm is the only element of an outer array, so that it is computed once a vector and not once a component
+    scaled = F.transform(F.array(norm), lambda n: F.transform("v", lambda x: F.coalesce(F.try_divide(x.cast("double"), n), F.lit(0.0))))
+    return both.select("decade", "word", F.get(scaled, 0).alias("vector"))
 
 
 def similar_words(vectors: DataFrame, decade: int, word: str, k: int = 10) -> DataFrame:

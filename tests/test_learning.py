@@ -45,3 +45,11 @@ def test_phrases_grow_along_chains(spark):
     assert set(got) == {"new york", "york city", "new york city"}
     assert got["new york city"].est_count == pytest.approx(50 * 40 / 55)
     assert got["new york city"].words == 3
+
+
+def test_records_are_read_once_for_word_vectors(spark, monkeypatch):
+    # what the vectors are learned from is read from stored pairs, not from the records again
+    plans = []
+    monkeypatch.setattr(learning, "vectors_of", lambda stats: plans.append(stats._jdf.queryExecution().optimizedPlan().toString()))
+    learning.word_vectors(spark, data_dir("sf0.001"))
+    assert plans and "value#" not in plans[0]
