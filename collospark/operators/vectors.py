@@ -21,7 +21,9 @@ from collospark.session import cut_lineage
 
 RANK = 16
 NEIGHBOURS = 10
-WORDS_PER_BLOCK = 2048
+WORDS_PER_BLOCK = 8192
+ASKED_AT_ONCE = 512      # words of a block compared at once, which bounds the matrix of their cosines
+SET_SIZE = 16            # columns a set when the largest cosines are searched
 
 
 def _ids(words: DataFrame, name: str) -> DataFrame:
@@ -73,6 +75,26 @@ def similar_words(vectors: DataFrame, decade: int, word: str, k: int = 10) -> Da
             .orderBy(F.col("cosine").desc(), "word").limit(k))
 
 
+def _largest(scores: np.ndarray, k: int) -> np.ndarray:
+    """Columns of the k largest entries of every row, in any order.
+
+    The columns are dealt into sets, and the k largest entries lie in the k
+    sets with the largest maxima, so only those sets are searched entry by
+    entry.
+    """
+    rows, columns = scores.shape
+    sets = columns // SET_SIZE
+    if sets <= k:
+        return np.argpartition(-scores, min(k, columns) - 1, axis=1)[:, :k]
+    dealt = sets * SET_SIZE
+    best = scores[:, :dealt].reshape(rows, SET_SIZE, sets).max(axis=1)
+    top = np.argpartition(-best, k - 1, axis=1)[:, :k]
+    among = (top[:, :, None] + sets * np.arange(SET_SIZE)).reshape(rows, -1)
+    among = np.hstack([among, np.broadcast_to(np.arange(dealt, columns), (rows, columns - dealt))])
+    near = np.argpartition(-np.take_along_axis(scores, among, axis=1), k - 1, axis=1)[:, :k]
+    return np.take_along_axis(among, near, axis=1)
+
+
 def _nearest_in_block(k: int):
     """The k nearest held words of every asking word in one block."""
     def run(table: pa.Table) -> pa.Table:
@@ -80,13 +102,23 @@ def _nearest_in_block(k: int):
         vectors = table.column("vector").combine_chunks().flatten().to_numpy().reshape(len(asks), -1)
         asked, held = np.flatnonzero(asks), np.flatnonzero(~asks)
         code = table.column("word").combine_chunks().dictionary_encode().indices.to_numpy()
-        cosine = vectors[asked] @ vectors[held].T
-        cosine[code[asked][:, None] == code[held][None, :]] = -2.0           # a word isn't its own neighbour
-        near = np.argpartition(-cosine, min(k, len(held)) - 1, axis=1)[:, :k] if len(held) else np.zeros((len(asked), 0), np.int64)
-        row, column = np.repeat(np.arange(len(asked)), near.shape[1]), near.ravel()
-        row, column = row[cosine[row, column] > -1.5], column[cosine[row, column] > -1.5]
-        return pa.table({"decade": table.column("decade").take(asked[row]), "word": table.column("word").take(asked[row]),
-                         "neighbour": table.column("word").take(held[column]), "cosine": cosine[row, column]})
+        place = np.full(len(asks), -1)
+        place[code[held]] = np.arange(len(held))
+        rows, columns, cosines = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
+        for start in range(0, len(asked) if len(held) else 0, ASKED_AT_ONCE):
+            some = asked[start:start + ASKED_AT_ONCE]
+            cosine = vectors[some] @ vectors[held].T
+            own = place[code[some]]
+            cosine[np.flatnonzero(own >= 0), own[own >= 0]] = -2.0           # a word isn't its own neighbour
+            near = _largest(cosine, k)
+            row, column = np.repeat(np.arange(len(some)), near.shape[1]), near.ravel()
+            found = cosine[row, column]
+            rows.append(some[row[found > -1.5]])
+            columns.append(held[column[found > -1.5]])
+            cosines.append(found[found > -1.5])
+        row, column = np.concatenate(rows), np.concatenate(columns)
+        return pa.table({"decade": table.column("decade").take(row), "word": table.column("word").take(row),
+                         "neighbour": table.column("word").take(column), "cosine": np.concatenate(cosines)})
     return run
 
 

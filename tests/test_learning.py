@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from collospark.operators.phrases import grow_phrases
-from collospark.operators.vectors import similar_words, word_vectors
+from collospark.operators.vectors import _largest, similar_words, word_vectors
 from collospark.plans import learning
 from tests.conftest import data_dir
 
@@ -53,3 +54,11 @@ def test_records_are_read_once_for_word_vectors(spark, monkeypatch):
     monkeypatch.setattr(learning, "vectors_of", lambda stats: plans.append(stats._jdf.queryExecution().optimizedPlan().toString()))
     learning.word_vectors(spark, data_dir("sf0.001"))
     assert plans and "value#" not in plans[0]
+
+
+def test_largest_entries_of_every_row():
+    rng = np.random.default_rng(3)
+    for columns in (1, 9, 10, 176, 177, 1000, 1013):
+        scores = rng.random((20, columns))
+        found = np.sort(np.take_along_axis(scores, _largest(scores, 10), axis=1), axis=1)
+        assert (found == np.sort(scores, axis=1)[:, -10:]).all()
