@@ -49,9 +49,11 @@ def read_ngram_sequencefile(spark: SparkSession, path: str) -> DataFrame:
 
 # A well-formed record as one anchored pattern over the raw line.  Field 1 is
 # two tokens split by one space (the first may be empty, trailing spaces are
-# dropped); fields 2 and 3 are digits; the rest holds further fields.
-# Trailing tabs (empty trailing fields) are absorbed at the end.
-WELL_FORMED = r"\A([^ \t]*) ([^ \t]+) *\t([0-9]+)\t([0-9]+)(?:\t([\s\S]*?))?\t*\z"
+# dropped); fields 2 and 3 are digits; anything may follow a further tab.  No
+# part can end in more than one place, so none gives back what it took.
+WELL_FORMED = r"\A[^ \t]*+ [^ \t]++ *+\t[0-9]++\t[0-9]++(?:\t|\z)"
+# The same with a year and a count so short that they fit their types.
+SURELY_WELL_FORMED = r"\A[^ \t]*+ [^ \t]++ *+\t[0-9]{1,9}+\t[0-9]{1,18}+(?:\t|\z)"
 # Tests for the first failing rule, on the raw line.
 _THREE_FIELDS = r"\A[^\t]*\t[^\t]*\t[\s\S]*[^\t]"
 _TWO_WORDS = r"\A[^ \t]* [^ \t]+ *\t"
@@ -76,7 +78,7 @@ def _typed_columns() -> dict:
     later word filters are pushed down and evaluated next to the scan; the
     optional fields 4 and 5 come from one split on tabs.
     """
-    first = _field(1)
+    first = F.substring_index("value", "\t", 1)
     fields = F.split("value", "\t", -1)
     return {
         "w1": F.substring_index(first, " ", 1),
@@ -107,9 +109,10 @@ def parse_ngram_lines(lines: DataFrame) -> DataFrame:
 
 def well_formed() -> Column:
     """True for lines that parse: the pattern matches and year and count fit their types."""
-    return (F.col("value").rlike(WELL_FORMED)
-            & _field(2).try_cast("int").isNotNull()
-            & _field(3).try_cast("bigint").isNotNull())
+    return (F.col("value").rlike(SURELY_WELL_FORMED)
+            | (F.col("value").rlike(WELL_FORMED)
+               & _field(2).try_cast("int").isNotNull()
+               & _field(3).try_cast("bigint").isNotNull()))
 
 
 def ingest_ngram_lines(lines: DataFrame, strict: bool = False) -> DataFrame:

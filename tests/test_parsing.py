@@ -63,3 +63,10 @@ def test_strict_mode_fails_on_bad_count(spark):
         ingest_ngram_lines(df, strict=True).collect()
     shape_only = spark.createDataFrame([(1, "Hello World")], "record_id bigint, value string")
     assert ingest_ngram_lines(shape_only, strict=True).count() == 0
+
+
+def test_years_and_counts_with_leading_zeros(spark):
+    # Made-up records whose numbers are long but fit their types.
+    df = spark.createDataFrame([(1, "a b\t000000001900\t00000000000000000000002"), (2, "a b\t99999999999\t2"), (3, None)], "record_id bigint, value string")
+    assert [(r.record_id, r.year, r.match_count) for r in ingest_ngram_lines(df).collect()] == [(1, 1900, 2)]
+    assert {r.record_id: r.reason for r in rejected_lines(df).collect()} == {2: "bad year", 3: "bad year"}
