@@ -131,10 +131,14 @@ def ingest_ngram_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Every malformed record, unchanged, with the first reason it fails."""
-    return (parse_ngram_lines(lines)
-            .where(F.col("reason").isNotNull())
-            .select("record_id", "value", "reason"))
+    """Every malformed record, unchanged, with the first reason it fails.
+
+    One pattern tells the well-formed records, which are nearly all; only the
+    others are tested rule by rule.
+    """
+    reason = F.when(~F.coalesce(well_formed(), F.lit(False)), rejection_reason())
+    return (lines.select("record_id", "value", F.explode(F.array(reason)).alias("reason"))
+            .where(F.col("reason").isNotNull()))
 
 
 def write_typed_ngrams(typed: DataFrame, path: str, mode: str = "errorifexists") -> None:

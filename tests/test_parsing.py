@@ -70,3 +70,9 @@ def test_years_and_counts_with_leading_zeros(spark):
     df = spark.createDataFrame([(1, "a b\t000000001900\t00000000000000000000002"), (2, "a b\t99999999999\t2"), (3, None)], "record_id bigint, value string")
     assert [(r.record_id, r.year, r.match_count) for r in ingest_ngram_lines(df).collect()] == [(1, 1900, 2)]
     assert {r.record_id: r.reason for r in rejected_lines(df).collect()} == {2: "bad year", 3: "bad year"}
+
+
+def test_rules_are_tested_once_and_only_on_malformed_records(lines):
+    plan = rejected_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("THEN too few fields") == 1
+    assert plan.index("[0-9]{1,9}") < plan.index("too few fields")
