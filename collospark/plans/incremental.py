@@ -112,13 +112,13 @@ def apply_pair_delta(spark: SparkSession, store: str, delta: DataFrame, delivery
                   .groupBy("decade", "w1", "w2").agg(F.sum("c12").alias("c12"))
                   .where(F.col("c12") > 0))
         target = _path(store, "pair_counts")
-        (merged.withColumn("version", F.lit(version)).repartition("decade", "w1")   # a decade is written by many tasks
+        (merged.withColumn("version", F.lit(version)).hint("rebalance", "decade")   # a file per decade, more for large ones
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("decade", "version").parquet(target))
         fresh = (_read_versions(spark, store, "pair_counts", PAIR_SCHEMA,
                                 [(d, version) for d in touched]))
         selected = scoring.collocations(counts.pair_statistics(fresh), min_npmi, rel_min_npmi)
-        (selected.select("decade", "w1", "w2", "npmi").withColumn("version", F.lit(version))
+        (selected.select("decade", "w1", "w2", "npmi").withColumn("version", F.lit(version)).hint("rebalance", "decade")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("decade", "version").parquet(_path(store, "collocations")))
         if not previous:

@@ -47,6 +47,18 @@ def test_untouched_decades_keep_their_rows(spark, tmp_path):
     assert same_rows(incremental.stored_collocations(spark, store).where("decade = 1900").collect(), before)
 
 
+def test_a_small_decade_is_stored_in_one_file(spark, tmp_path):
+    # Made-up counts of two decades, dealt over all partitions.
+    delta = spark.range(2000).selectExpr("cast(1900 + 10 * (id % 2) AS int) AS decade", "concat('a', id % 90) AS w1", "concat('b', id % 70) AS w2", "id AS c12")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        incremental.apply_pair_delta(spark, str(tmp_path), delta, "first")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    for table in ("pair_counts", "collocations"):
+        assert len(list((tmp_path / table).glob("*/*/*.parquet"))) == 2, table
+
+
 def test_release_merge_order_and_idempotence(spark):
     counts = read_table(spark, data_dir("sf0.01"), "bigram_counts")
     old = counts.where(F.col("version") == releases.OLD_RELEASE)
