@@ -1,9 +1,11 @@
 """Licence statements in text, found by a trained paragraph classifier.
 
-A multinomial logistic regression over word n-grams learns licence families
-from published licence sentences and ordinary paragraphs of the corpus.  A
-paragraph of any wording is a statement if the classifier's doubt that it is
-ordinary passes a bound that ordinary held-out paragraphs stay below.  Its
+A multinomial logistic regression learns licence families from published
+licence sentences and all ordinary paragraphs of the corpus: three of four
+teach it, the others set the bound.  It looks at the words, pairs and triples
+of words that the sentences use.  A paragraph of any wording is a statement if
+the classifier's doubt that it is ordinary passes the bound, which nearly all
+ordinary paragraphs that it has not learned from stay below.  Its
 family is accepted if that is as sure, if enough of the paragraph's words
 stand in one of the family's sentences, and if it names the family by words
 that no other licence uses; anything else is of unknown licence.
@@ -11,9 +13,12 @@ that no other licence uses; anything else is of unknown licence.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizer, NGram, RegexTokenizer, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,10 +63,11 @@ NAMED = {
     "reserved": r"\brights reserved\b|\bwithout\b.*\bpermission\b",
 }
 FAMILIES = ["none", *SENTENCES]
-#: A sampled paragraph with one of these terms and the words of a sentence above is no example of an ordinary one.
+#: A paragraph with one of these terms and the words of a sentence above is no example of an ordinary one.
 TERMS = r"(?i)licen[cs]|copyright|rights reserved|permi(t|ssion)|redistribut|public domain|creative commons|\b(GPL|CC|MIT|BSD|Apache|Mozilla)\b"
-ORDINARY = 4000          # ordinary paragraphs, at most about so many, that the classifier learns from
-COMMON = 10              # ordinary paragraphs weigh at least so many times as much as statements, in small corpora too
+#: Parts of these terms in lower case; text without any of them is spared the slower pattern.
+TERM_PARTS = ["licen", "copyright", "reserved", "permi", "redistribut", "public domain", "creative commons", "gpl", "cc", "mit", "bsd", "apache", "mozilla"]
+COMMON = 10              # all ordinary paragraphs together weigh so many times as much as all statements
 OVERLAP = 0.6
 ACCEPTED = 0.001         # share of ordinary paragraphs that may pass the bound
 WORD = r"[^a-z0-9]+"
@@ -74,7 +80,9 @@ def _words(text):
 def _overlap(sentences):
     """The largest share of the text's distinct words that one of the sentences holds."""
     own = F.array_distinct(_words(F.col("text")))
-    return F.coalesce(F.array_max(F.transform(sentences, lambda s: F.size(F.array_intersect(own, s)) / F.size(own))), F.lit(0.0))
+    # named once only: Spark computes repeated parts of a filter for every row, needed or not
+    shares = F.transform(F.array(own), lambda o: F.array_max(F.transform(sentences, lambda s: F.size(F.array_intersect(o, s)) / F.size(o))))
+    return F.coalesce(shares[0], F.lit(0.0))
 
 
 def _examples(spark: SparkSession) -> DataFrame:
@@ -87,25 +95,37 @@ def _examples(spark: SparkSession) -> DataFrame:
     return whole.unionByName(partly)
 
 
-def fit(paragraphs: DataFrame, ordinary: int = ORDINARY) -> tuple[PipelineModel, float]:
-    """(classifier, bound) learned from the sentences above and a sample of ordinary paragraphs (text)."""
-    share = min(1.0, ordinary / max(paragraphs.count(), 1))
-    sample = paragraphs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
+def fit_features(stated: DataFrame) -> PipelineModel:
+    """Steps that turn text into features: which words, pairs and triples of words of the statements it holds."""
+    return Pipeline(stages=[
+        RegexTokenizer(inputCol="text", outputCol="w1", pattern=WORD),
+        NGram(n=2, inputCol="w1", outputCol="w2"), NGram(n=3, inputCol="w1", outputCol="w3"),
+        SQLTransformer(statement="SELECT *, concat(w1, w2, w3) AS grams FROM __THIS__"),
+        CountVectorizer(inputCol="grams", outputCol="features", binary=True)]).fit(stated)
+
+
+def ordinary_paragraphs(paragraphs: DataFrame) -> DataFrame:
+    """(features, held, times) of all different ordinary paragraphs (text, features); one of four is held back from learning.
+
+    Paragraphs with the same features are one row with their number.
+    """
     every = F.array(*(_words(F.lit(s)) for sentences in SENTENCES.values() for s in sentences))
-    plain = cut_lineage(sample.where(~(F.col("text").rlike(TERMS) & (_overlap(every) >= OVERLAP)))
-                        .select("text", F.lit(0.0).alias("label"), (F.pmod(F.hash("text"), F.lit(4)) == 0).alias("held")))
-    stated, usual = _examples(paragraphs.sparkSession), plain.where("not held").select("text", "label")
-    weight = max(1.0, COMMON * stated.count() / max(usual.count(), 1))
-    learn = stated.withColumn("weight", F.lit(1.0)).unionByName(usual.withColumn("weight", F.lit(weight))).coalesce(4)
-    steps = [RegexTokenizer(inputCol="text", outputCol="w1", pattern=WORD),
-             NGram(n=2, inputCol="w1", outputCol="w2"), NGram(n=3, inputCol="w1", outputCol="w3"),
-             SQLTransformer(statement="SELECT *, concat(w1, w2, w3) AS grams FROM __THIS__"),
-             HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 13, binary=True),
-             LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60, weightCol="weight")]
-    model = Pipeline(stages=steps).fit(learn.cache())
-    learn.unpersist()
-    other = (model.transform(plain.where("held")).select((1 - vector_to_array("probability")[0]).alias("p"))
-             .agg(F.percentile("p", F.lit(1 - ACCEPTED))).first()[0])
+    hinted = reduce(or_, (F.contains(F.lower("text"), F.lit(part)) for part in TERM_PARTS))
+    plain = paragraphs.where(~(hinted & F.col("text").rlike(TERMS) & (_overlap(every) >= OVERLAP)))
+    return (plain.select(F.xxhash64("text").alias("key"), "features").distinct()
+            .groupBy("features", (F.pmod("key", F.lit(4)) == 0).alias("held")).agg(F.count("*").alias("times")))
+
+
+def fit(stated: DataFrame, ordinary: DataFrame) -> tuple[LogisticRegressionModel, float]:
+    """(classifier, bound) learned from statements (features, label) and ordinary paragraphs (features, held, times)."""
+    usual = ordinary.where("not held").select("features", F.lit(0.0).alias("label"), "times")
+    weight = COMMON * stated.count() / (usual.agg(F.sum("times")).first()[0] or 1)
+    learn = stated.select("features", "label", F.lit(1.0).alias("weight")).unionByName(
+        usual.select("features", "label", (F.col("times") * weight).alias("weight")))
+    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60, weightCol="weight").fit(learn)
+    # rounded, so that the percentile keeps few different values however large the corpus is
+    other = (model.transform(ordinary.where("held")).select(F.round(1 - vector_to_array("probability")[0], 4).alias("p"), "times")
+             .agg(F.percentile("p", F.lit(1 - ACCEPTED), F.col("times"))).first()[0])
     return model, max(0.5, min(other or 0.0, 0.95))
 
 
@@ -122,13 +142,13 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     known family.  Null and empty texts have no statements; repeated rows
     repeat theirs.
     """
-    paragraphs = paragraphs_of(docs)
-    model, bound = fit(paragraphs.select("text"))
-    # chosen within a generator: a plain filter would be moved below the model's columns and compute their words several times
-    scored = F.array(F.struct(vector_to_array("probability").alias("chances"), "prediction"))
-    found = (model.transform(paragraphs)
-             .select("doc_id", "paragraph", "text", F.explode(F.filter(scored, lambda s: 1 - s.chances[0] >= bound)).alias("scored"))
-             .select("doc_id", "paragraph", "text", "scored.*"))
+    examples = _examples(docs.sparkSession)
+    features = fit_features(examples)
+    # stored, so that the words of the corpus are taken once for learning and finding
+    paragraphs = tables.store(features.transform(paragraphs_of(docs)).select("doc_id", "paragraph", "text", "features"))
+    model, bound = fit(features.transform(examples), cut_lineage(ordinary_paragraphs(paragraphs)))
+    found = (model.transform(paragraphs).withColumn("chances", vector_to_array("probability"))
+             .where(1 - F.col("chances")[0] >= bound))
     families = F.array(*map(F.lit, FAMILIES))
     known = F.create_map(*(x for family, sentences in SENTENCES.items() for x in (
         F.lit(family), F.array(*(_words(F.lit(s)) for s in sentences)))))
